@@ -9,15 +9,35 @@ checkpoint folder (see :mod:`blotter.session`).
 
 from __future__ import annotations
 
+import functools
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter import profiles as P
 from blotter.operators import conform as C
 from blotter.operators import organize as O
+from blotter.functions.streets import fill_missing
+from blotter.operators import quality as Q
 from blotter.plans import marts, reports
+from blotter.plans import source_reports as SR
+from blotter.plans import storage as ST
+from blotter.session import configure, work_path
 from blotter.sources.reports import read_source, union_all
 
 
+def job(fn):
+    """Mark a function as a job: it applies blotter's session settings
+    (UTC wall-clock parsing, adaptive execution, dynamic partition
+    overwrite) before building its plan."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs) -> DataFrame:
+        configure(spark)
+        return fn(spark, tables_dir, *args, **kwargs)
+    return run
+
+
 # -- shared inputs ------------------------------------------------------------
 
 def organized_rows(spark: SparkSession, tables_dir: str, profile: P.SourceProfile) -> DataFrame:
@@ -48,112 +68,517 @@ def monthly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- marts and reports ----------------------------------------------------------
 
+@job
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and month: staged rows and victim-age statistics."""
     return monthly_mart(spark, tables_dir)
 
 
+@job
 def incident_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One detail row per staged Chicago incident."""
     return detail_mart(spark, tables_dir)
 
 
+@job
 def preview_monthly(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` monthly rows ordered by city and month."""
     return marts.preview(monthly_mart(spark, tables_dir), n=n)
 
 
+@job
 def counts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.counts_per_year(staged_incidents(spark, tables_dir))
 
 
+@job
 def counts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.counts_per_month(staged_incidents(spark, tables_dir))
 
 
+@job
 def count_by_day_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.count_by_day_of_month(conformed_incidents(spark, tables_dir))
 
 
+@job
 def day_hour_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.day_hour_trend(staged_incidents(spark, tables_dir))
 
 
+@job
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.busiest_days(conformed_incidents(spark, tables_dir))
 
 
+@job
 def breakdown_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.breakdown_by_area(staged_incidents(spark, tables_dir))
 
 
+@job
 def breakdown_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.breakdown_by_type(staged_incidents(spark, tables_dir))
 
 
+@job
 def breakdown_by_street(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.breakdown_by_street(staged_incidents(spark, tables_dir))
 
 
+@job
 def breakdown_by_arrest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.breakdown_by_arrest_status(detail_mart(spark, tables_dir))
 
 
+@job
 def arrest_rate_by_type_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.arrest_rate_by_type_year(detail_mart(spark, tables_dir))
 
 
+@job
 def monthly_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_type_share(staged_incidents(spark, tables_dir))
 
 
+@job
 def top_streets_per_city_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_streets_per_city_year(staged_incidents(spark, tables_dir))
 
 
+@job
 def street_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.street_first_last_seen(staged_incidents(spark, tables_dir))
 
 
+@job
 def victim_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.victim_age_bands(staged_incidents(spark, tables_dir))
 
 
+@job
 def cross_city_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cross_city_monthly(monthly_mart(spark, tables_dir))
 
 
+@job
 def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.month_over_month_change(monthly_mart(spark, tables_dir))
 
 
+@job
 def rolling_12_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rolling_12_month_counts(monthly_mart(spark, tables_dir))
 
 
+@job
 def year_to_date_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.year_to_date_counts(monthly_mart(spark, tables_dir))
 
 
+@job
 def monthly_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_count_anomalies(monthly_mart(spark, tables_dir))
 
 
+@job
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.year_over_year_change(counts_per_year(spark, tables_dir))
 
 
+@job
 def organized_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept rows per source, event year and month (without writing)."""
     return union_all(O.partition_counts(organized_rows(spark, tables_dir, p).select(*O.PARTITION_COLUMNS))
                      for p in P.ALL_SOURCES)
 
 
+@job
 def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_incidents(spark, tables_dir)
 
 
+@job
 def conformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conformed_incidents(spark, tables_dir)
 
 
+
+# -- source-level reports ---------------------------------------------------------
+
+_YEAR_COLUMN = {"chicago": "year"}
+
+# Inclusive latitude and longitude bounds of each city's area.
+CITY_BOUNDS = {
+    "chicago": ("latitude", "longitude", (41.6, 42.1), (-88.0, -87.5)),
+    "los_angeles": ("lat", "lon", (33.6, 34.4), (-118.7, -118.1)),
+    "san_francisco": ("y", "x", (37.6, 37.9), (-122.6, -122.3)),
+}
+
+
+def _raw(spark: SparkSession, tables_dir: str, profile: P.SourceProfile) -> DataFrame:
+    return read_source(spark, tables_dir, profile)
+
+
+@job
+def organize_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rows per source, event year and month, computed without writing."""
+    return organized_partition_counts(spark, tables_dir)
+
+
+@job
+def source_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_all(SR.source_file_inventory(_raw(spark, tables_dir, p), p) for p in P.ALL_SOURCES)
+
+
+@job
+def distinct_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_all(SR.distinct_years(_raw(spark, tables_dir, p), p, _YEAR_COLUMN.get(p.key))
+                     for p in P.ALL_SOURCES)
+
+
+@job
+def row_counts(spark: SparkSession, tables_dir: str, year: int = 2015, month: int = 1,
+               day: int = 1) -> DataFrame:
+    return union_all(SR.row_counts(_raw(spark, tables_dir, p), p, year, month, day)
+                     for p in P.ALL_SOURCES)
+
+
+@job
+def coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames = []
+    for key, (lat, lon, lat_rng, lon_rng) in CITY_BOUNDS.items():
+        prof = P.profile(key)
+        frames.append(SR.coordinate_quality(_raw(spark, tables_dir, prof), key, lat, lon,
+                                            lat_rng, lon_rng))
+    return union_all(frames)
+
+
+@job
+def late_filed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_all(SR.late_filed_rows(_raw(spark, tables_dir, p), p, _YEAR_COLUMN.get(p.key))
+                     for p in (P.CHICAGO, P.AUSTIN))
+
+
+@job
+def case_number_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.case_number_reuse(_raw(spark, tables_dir, P.CHICAGO), P.CHICAGO)
+
+
+@job
+def domestic_share_by_beat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.domestic_share_by_beat(_raw(spark, tables_dir, P.CHICAGO), P.CHICAGO)
+
+
+@job
+def geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_all(SR.geo_grid_density(_raw(spark, tables_dir, p), p, lat, lon)
+                     for p, lat, lon in ((P.CHICAGO, "latitude", "longitude"),
+                                         (P.LOS_ANGELES, "lat", "lon")))
+
+
+@job
+def mocode_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.mocode_frequency(_raw(spark, tables_dir, P.LOS_ANGELES), P.LOS_ANGELES)
+
+
+@job
+def reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.reporting_lag(_raw(spark, tables_dir, P.LOS_ANGELES), P.LOS_ANGELES)
+
+
+@job
+def premises_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (SR.premises_breakdown(_raw(spark, tables_dir, P.CHICAGO), P.CHICAGO, "location_description")
+              .unionByName(SR.premises_breakdown(_raw(spark, tables_dir, P.LOS_ANGELES),
+                                                 P.LOS_ANGELES, "premis_desc")))
+
+
+@job
+def victim_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.victim_demographics(_raw(spark, tables_dir, P.LOS_ANGELES), P.LOS_ANGELES)
+
+
+@job
+def weapon_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.weapon_usage(_raw(spark, tables_dir, P.LOS_ANGELES), P.LOS_ANGELES)
+
+
+@job
+def clearance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.clearance_trend(_raw(spark, tables_dir, P.AUSTIN), P.AUSTIN)
+
+
+@job
+def resolution_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.resolution_breakdown(_raw(spark, tables_dir, P.SAN_FRANCISCO), P.SAN_FRANCISCO)
+
+
+@job
+def multi_offense_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.multi_offense_incidents(_raw(spark, tables_dir, P.SAN_FRANCISCO), P.SAN_FRANCISCO)
+
+
+@job
+def duplicate_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_all(SR.duplicate_rate_by_month(_raw(spark, tables_dir, p), p) for p in P.ALL_SOURCES)
+
+
+@job
+def dedupe_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input, distinct and removed rows per source (without writing)."""
+    return union_all(SR.dedupe_summary(_raw(spark, tables_dir, p), p.key) for p in P.ALL_SOURCES)
+
+
+@job
+def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_all(O.event_text_status(_raw(spark, tables_dir, p), p) for p in P.ALL_SOURCES)
+
+
+@job
+def parse_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames = []
+    for p, column in ((P.CHICAGO, "block"), (P.LOS_ANGELES, "location"), (P.AUSTIN, "go_location")):
+        address = fill_missing(F.col(column))
+        frames.append(_raw(spark, tables_dir, p).select(
+            F.lit(p.key).alias("source"), address.alias("address"),
+            p.mapping["street"]().alias("street")))
+    return union_all(frames)
+
+
+@job
+def approx_distinct_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.approx_distinct_streets(staged_incidents(spark, tables_dir))
+
+
+@job
+def approx_victim_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.approx_victim_age_quantiles(staged_incidents(spark, tables_dir))
+
+
+# -- quality ------------------------------------------------------------------------
+
+@job
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return union_all(Q.null_counts(_raw(spark, tables_dir, p), p.table) for p in P.ALL_SOURCES)
+
+
+@job
+def check_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    frames = []
+    for p in P.CONFORMED_SOURCES:
+        raw_ids = _raw(spark, tables_dir, p).select(F.col(p.id_column).cast("string").alias("id"))
+        frames.append(Q.repeated_values(raw_ids, "id").select(
+            F.lit("raw").alias("layer"), F.lit(p.city).alias("city"),
+            F.col("value").alias("id"), "occurrences"))
+    staged = staged_incidents(spark, tables_dir)
+    frames.append(staged.where(F.col("id").isNotNull())
+                        .groupBy("city", "id").agg(F.count(F.lit(1)).alias("occurrences"))
+                        .where(F.col("occurrences") > 1)
+                        .select(F.lit("staged").alias("layer"), "city", "id", "occurrences"))
+    return union_all(frames)
+
+
+@job
+def run_declared_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = staged_incidents(spark, tables_dir)
+    return Q.declared_test_failures(staged, marts.monthly_summary_mart(staged))
+
+
+@job
+def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per layer and source: converted = null_date + rejected +
+    organized, and organized = conformed + duplicates."""
+    frames = []
+    for p in P.CONFORMED_SOURCES:
+        raw = _raw(spark, tables_dir, p)
+        counts = O.layer_counts(raw, p)
+        conformed = C.conform(O.organized(raw, p), p)
+        conf_n = conformed.groupBy(F.lit(p.key).alias("source")).agg(
+            F.count(F.lit(1)).alias("conformed"))
+        staged_n = C.stage(conformed).groupBy(F.lit(p.key).alias("source")).agg(
+            F.count(F.lit(1)).alias("staged"))
+        frames.append(counts.join(conf_n, "source", "left").join(staged_n, "source", "left")
+                            .fillna(0, ["conformed", "staged"]))
+    out = union_all(frames)
+    return out.select("source", "converted", "null_date", "rejected", "organized",
+                      (F.col("organized") - F.col("conformed")).alias("duplicates"),
+                      "conformed", "staged")
+
+
+# -- stored layers ----------------------------------------------------------------
+
+def layer_root(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job keeps its stored layers for the tables in ``tables_dir``:
+    under the shared checkpoint folder, keyed by the input folder so runs
+    over different inputs never mix."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, "layers", digest, name)
+
+
+def build_organized(spark: SparkSession, tables_dir: str, root: str,
+                    sources=P.ALL_SOURCES) -> None:
+    for p in sources:
+        ST.write_organized(read_source(spark, tables_dir, p), p, root)
+
+
+def build_conformed(spark: SparkSession, root: str, sources=P.CONFORMED_SOURCES) -> None:
+    for p in sources:
+        ST.write_conformed(ST.read_organized(spark, root, p), p, root)
+
+
+def stored_staged(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows over the stored conformed layer; also published as one
+    temporary view per city (``stg_<city>``) and one over all cities."""
+    staged = C.stage(ST.read_conformed(spark, root))
+    staged.createOrReplaceTempView("stg_incidents")
+    for p in P.CONFORMED_SOURCES:
+        staged.where(F.col("city") == p.city).createOrReplaceTempView(f"stg_{p.key}")
+    return staged
+
+
+@job
+def organize_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the organized layer (partitioned by source, event year and
+    month, rejects quarantined) and report its rows per partition."""
+    root = layer_root(spark, tables_dir, "organize")
+    build_organized(spark, tables_dir, root)
+    return (spark.read.parquet(f"{root}/organized")
+                 .groupBy("source", "yr", "mon").agg(F.count(F.lit(1)).alias("rows")))
+
+
+@job
+def organize_sf_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organize the historical San Francisco file (all columns, names
+    normalized, partitioned by event year and month) and summarize it per
+    month and category."""
+    root = layer_root(spark, tables_dir, "sf_history")
+    ST.write_organized(read_source(spark, tables_dir, P.SAN_FRANCISCO), P.SAN_FRANCISCO, root)
+    return SR.sf_history_summary(ST.read_organized(spark, root, P.SAN_FRANCISCO))
+
+
+@job
+def conform_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write organized then conformed layers; return the conformed rows."""
+    root = layer_root(spark, tables_dir, "conform")
+    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
+    build_conformed(spark, root)
+    return ST.conformed_columns(ST.read_conformed(spark, root))
+
+
+@job
+def stage_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish staged views over a freshly built conformed layer."""
+    root = layer_root(spark, tables_dir, "stage")
+    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
+    build_conformed(spark, root)
+    return C.select_staged(stored_staged(spark, root))
+
+
+@job
+def incident_detail_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Materialize the Chicago detail mart as a table, replaced each run."""
+    root = layer_root(spark, tables_dir, "marts")
+    return ST.materialize(detail_mart(spark, tables_dir), f"{root}/incident_detail",
+                          "incident_detail_mart")
+
+
+@job
+def monthly_summary_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Materialize the monthly mart as a table, replaced each run."""
+    root = layer_root(spark, tables_dir, "marts")
+    return ST.materialize(monthly_mart(spark, tables_dir), f"{root}/monthly_summary",
+                          "monthly_summary_mart")
+
+
+@job
+def read_period(spark: SparkSession, tables_dir: str, city: str = "Chicago", year: int = 2015,
+                month: int | None = 6, day: int | None = None) -> DataFrame:
+    """Conformed rows of one city in a year (and month, and day)."""
+    root = layer_root(spark, tables_dir, "conform")
+    if not ST._exists(spark, f"{root}/conformed"):
+        build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
+        build_conformed(spark, root)
+    return ST.conformed_columns(ST.read_conformed(spark, root, city, year, month, day))
+
+
+@job
+def backfill_periods(spark: SparkSession, tables_dir: str,
+                     cities=("Chicago", "Los Angeles", "Austin"),
+                     first: str = "2015-01", last: str = "2016-12") -> DataFrame:
+    """Rebuild a range of conformed months from the organized layer."""
+    root = layer_root(spark, tables_dir, "backfill")
+    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
+    return ST.backfill_periods(spark, root, cities, first, last)
+
+
+@job
+def available_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organized city-months and whether they are conformed yet."""
+    root = layer_root(spark, tables_dir, "periods")
+    build_organized(spark, tables_dir, root)
+    build_conformed(spark, root)
+    return ST.available_periods(spark, root)
+
+
+@job
+def resume_conform_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conform every pending city-month with a durable ledger, so a stopped
+    run restarts where it left off."""
+    root = layer_root(spark, tables_dir, "resume")
+    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
+    return ST.resume_conform(spark, root)
+
+
+@job
+def publish_yearly_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """External and month-partitioned tables per city and year."""
+    root = layer_root(spark, tables_dir, "yearly")
+    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
+    build_conformed(spark, root)
+    return ST.publish_yearly_tables(spark, root)
+
+
+@job
+def refresh_marts_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organize, conform, stage and build both marts, each layer stored in
+    its own location; declared tests run at the end.  Returns rows per
+    layer."""
+    root = layer_root(spark, tables_dir, "refresh")
+    build_organized(spark, tables_dir, root)
+    build_conformed(spark, root)
+    staged = stored_staged(spark, root)
+    detail = ST.materialize(marts.incident_detail_mart(staged), f"{root}/marts/incident_detail",
+                            "incident_detail_mart")
+    monthly = ST.materialize(marts.monthly_summary_mart(staged), f"{root}/marts/monthly_summary",
+                             "monthly_summary_mart")
+    failures = Q.declared_test_failures(staged, monthly)
+    failures.write.mode("overwrite").parquet(f"{root}/tests")
+    layers = [
+        spark.read.parquet(f"{root}/organized").where(F.col("source").isin(
+            [p.key for p in P.ALL_SOURCES])).select(F.lit("organized").alias("layer")),
+        ST.read_conformed(spark, root).select(F.lit("conformed").alias("layer")),
+        staged.select(F.lit("staged").alias("layer")),
+        detail.select(F.lit("detail").alias("layer")),
+        monthly.select(F.lit("monthly").alias("layer")),
+    ]
+    return union_all(layers).groupBy("layer").agg(F.count(F.lit(1)).alias("rows"))
+
+
+@job
+def dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each source's distinct rows (keeping a source_file from one of
+    the copies) and report input, distinct and removed rows."""
+    root = layer_root(spark, tables_dir, "dedupe")
+    frames = []
+    for p in P.ALL_SOURCES:
+        raw = read_source(spark, tables_dir, p)
+        path = f"{root}/distinct/source={p.key}"
+        C.distinct_with_lineage(raw).write.mode("overwrite").parquet(path)
+        distinct_n = spark.read.parquet(path).groupBy(F.lit(p.key).alias("source")).agg(
+            F.count(F.lit(1)).alias("distinct_rows"))
+        input_n = raw.groupBy(F.lit(p.key).alias("source")).agg(F.count(F.lit(1)).alias("input_rows"))
+        frames.append(input_n.join(distinct_n, "source", "left").fillna(0, ["distinct_rows"]))
+    return (union_all(frames)
+            .withColumn("removed_rows", F.col("input_rows") - F.col("distinct_rows"))
+            .select("source", "input_rows", "distinct_rows", "removed_rows"))
