@@ -24,7 +24,10 @@ from blotter.plans import marts, reports
 from blotter.plans import source_reports as SR
 from blotter.plans import storage as ST
 from blotter.session import configure, work_path
-from blotter.sources.reports import read_source, union_all
+from blotter.sources import catalog as CAT
+from blotter.sources import exports as EX
+from blotter.sources import manifest as MF
+from blotter.sources.reports import read_source, read_table, union_all
 
 
 def job(fn):
@@ -582,3 +585,63 @@ def dedupe_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (union_all(frames)
             .withColumn("removed_rows", F.col("input_rows") - F.col("distinct_rows"))
             .select("source", "input_rows", "distinct_rows", "removed_rows"))
+
+
+# -- exports, manifest and catalog pages ---------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "export_lines")
+
+
+@job
+def route_export_layouts(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Each export file's layout by its header; strict mode raises an error
+    naming every file that fits none."""
+    routed = EX.route_layouts(_lines(spark, tables_dir))
+    if strict:
+        EX.require_fitting(routed)
+    return routed
+
+
+@job
+def convert_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite every fitting export file as typed Parquet (malformed lines
+    to a side output, unfitting files listed) and summarize each file."""
+    root = layer_root(spark, tables_dir, "convert")
+    lines = _lines(spark, tables_dir)
+    routed = EX.route_layouts(lines)
+    EX.write_converted(lines, routed, root)
+    return EX.conversion_summary(lines, routed)
+
+
+@job
+def export_line_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.line_defects(_lines(spark, tables_dir))
+
+
+@job
+def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.header_names(_lines(spark, tables_dir))
+
+
+@job
+def schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return EX.infer_schema(_lines(spark, tables_dir))
+
+
+@job
+def dataset_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MF.dataset_slugs(read_table(spark, tables_dir, "portal_manifest"))
+
+
+@job
+def manifest_io(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the manifest as CSV and JSON, read both back, compare them and
+    return (file name, URL) pairs."""
+    root = layer_root(spark, tables_dir, "manifest")
+    return MF.round_trip(spark, read_table(spark, tables_dir, "portal_manifest"), root)
+
+
+@job
+def extract_catalog_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CAT.extract_links(read_table(spark, tables_dir, "catalog_pages"))
