@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,12 @@ from blotter import profiles as P
 from blotter.operators import conform as C
 from blotter.operators import organize as O
 from blotter.functions.streets import fill_missing
+from blotter.operators import components as CC
+from blotter.operators import model as M
 from blotter.operators import quality as Q
+from blotter.operators import sketches as SK
+from blotter.operators import versions as V
+from blotter.operators.versions import VersionTable
 from blotter.plans import marts, reports
 from blotter.plans import source_reports as SR
 from blotter.plans import storage as ST
@@ -645,3 +651,48 @@ def manifest_io(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def extract_catalog_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CAT.extract_links(read_table(spark, tables_dir, "catalog_pages"))
+
+
+# -- versions, case links, sketches and the arrest model ----------------------------
+
+@job
+def upsert_latest_report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge Chicago exports file by file into a persistent id-keyed table
+    of latest versions; returns the final table."""
+    root = layer_root(spark, tables_dir, "versions")
+    raw = read_source(spark, tables_dir, P.CHICAGO)
+    table = VersionTable(spark, f"{root}/{uuid.uuid4().hex}")
+    # One name per export file reaches the driver (a bounded list of files).
+    files = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
+    for name in files:
+        table.merge(raw.where(F.col("source_file") == name))
+    final = table.read()
+    if final is None:
+        return spark.createDataFrame([], V.VERSION_DDL)
+    return final
+
+
+@job
+def link_case_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CC.link_case_records(read_source(spark, tables_dir, P.CHICAGO))
+
+
+@job
+def approx_top_blocks(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Blocks holding at least ``min_share`` of their event year's kept
+    Chicago rows, found and counted with a Count-Min sketch."""
+    kept = organized_rows(spark, tables_dir, P.CHICAGO)
+    hh = SK.heavy_hitters(kept, "yr", "block", min_share)
+    return hh.select(F.col("yr").cast("int").alias("yr"), "block", "est_records",
+                     F.col("group_rows").alias("year_rows"))
+
+
+@job
+def arrest_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on event years up to 2019, save and reload the model, and
+    score 2020-2022: ``id, case_number, p_arrest``."""
+    root = layer_root(spark, tables_dir, "arrest_model")
+    rows = distinct_organized(spark, tables_dir, P.CHICAGO).where(F.col("arrest").isNotNull())
+    feats = M.features(rows)
+    scored = M.train_save_score(feats, f"{root}/model")
+    return scored.select("id", "case_number", "p_arrest")
