@@ -388,6 +388,11 @@ def check_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(frames)
 
 
+@job
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.column_profile(conformed_incidents(spark, tables_dir))
+
+
 @job
 def run_declared_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = staged_incidents(spark, tables_dir)
