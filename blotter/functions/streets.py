@@ -8,6 +8,7 @@ rules run inside the JVM without a Python worker.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -81,3 +82,16 @@ STREET_RULES = {
     "anchor": street_by_anchor,
     "strip_markers": street_strip_markers,
 }
+
+
+def python_rule(fn):
+    """Wrap a plain Python ``str -> str`` address parser as a Column rule.
+
+    For a source whose rule cannot be written with built-in expressions: the
+    function runs in Arrow batches (a pandas UDF), never row by row through
+    pickling.  NULL input gives NULL."""
+    @F.pandas_udf("string")
+    def apply(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else fn(t))
+
+    return lambda text: apply(text)

@@ -34,13 +34,15 @@ from blotter.operators import organize as O
 CONFORMED_PARTITIONS = ("city", "yr", "mon")
 
 
-def _write_partitioned(df: DataFrame, path: str, partitions: Iterable[str]) -> None:
+def _write_partitioned(df: DataFrame, path: str, partitions: Iterable[str],
+                       max_records_per_file: int | None = None) -> None:
     parts = list(partitions)
-    (df.hint("rebalance", *parts)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*parts)
-       .parquet(path))
+    writer = (df.hint("rebalance", *parts)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic"))
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.partitionBy(*parts).parquet(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -9,6 +9,7 @@ to be small, and splits a very large file's lines across tasks otherwise).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,7 +120,9 @@ def write_converted(lines: DataFrame, routed: DataFrame, root: str) -> None:
     rewriting a file replaces exactly that file's output; malformed lines go
     to a side output with their file and line number, and files that fit no
     layout are listed by name."""
-    body = data_lines(lines, routed)
+    # Parsed once, reused by every layout's write and the side outputs;
+    # lost blocks are recomputed from the lines.
+    body = data_lines(lines, routed).persist(StorageLevel.MEMORY_AND_DISK)
     for layout in LAYOUTS:
         (typed_rows(body, layout)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -129,6 +132,7 @@ def write_converted(lines: DataFrame, routed: DataFrame, root: str) -> None:
          .write.mode("overwrite").parquet(f"{root}/malformed"))
     (routed.where(F.col("layout").isNull()).select("file_path")
            .write.mode("overwrite").parquet(f"{root}/unfitting"))
+    body.unpersist()
 
 
 def line_defects(lines: DataFrame) -> DataFrame:
