@@ -26,7 +26,7 @@ from blotter.sources.exports import UnfittingHeaderError, fitting_layout
 def layout_schema(layout: str) -> T.StructType:
     """The declared schema of a layout, with typed-table column names."""
     ddl = ", ".join(f"`{typed_column_name(name)}` {kind}" for name, kind in LAYOUTS[layout])
-    return T._parse_datatype_string(ddl)
+    return T.StructType.fromDDL(ddl)
 
 
 def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -35,10 +35,13 @@ def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     across tasks like any text read."""
     lines = (spark.read.text(paths)
                   .select(F.col("_metadata.file_path").alias("file_path"),
-                          F.col("_metadata.file_block_start").alias("block"), "value"))
+                          F.col("_metadata.file_block_start").alias("block"), "value",
+                          F.monotonically_increasing_id().alias("seq")))
+    # Ids grow with row order inside a split, so the smallest id of the
+    # split that starts the file marks its first line.
     first = (lines.where(F.col("block") == 0)
                   .groupBy("file_path")
-                  .agg(F.first("value").alias("header")))
+                  .agg(F.min_by("value", "seq").alias("header")))
     return first.select("file_path",
                         fitting_layout(csv_fields(strip_line_break(F.col("header")))).alias("layout"))
 
@@ -83,3 +86,24 @@ def convert_files(spark: SparkSession, paths: list[str], out_root: str, strict:
 def read_converted(spark: SparkSession, out_root: str, layouts) -> DataFrame:
     frames = [spark.read.parquet(f"{out_root}/{layout}") for layout in layouts]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def file_inventory(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """Every file under ``root`` (any depth) whose name matches ``pattern``,
+    with its line count.  Files are told apart by full path, since the same
+    file name repeats across folders."""
+    return (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+                 .text(root)
+                 .groupBy(F.col("_metadata.file_path").alias("file_path"))
+                 .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def inferred_schema(spark: SparkSession, paths: list[str], sampling_ratio: float = 1.0) -> DataFrame:
+    """Spark's own type inference over CSV files, as ``position, name,
+    type`` rows: a draft layout for a new export."""
+    schema = (spark.read.option("header", True).option("escape", '"')
+                   .option("inferSchema", True).option("samplingRatio", sampling_ratio)
+                   .csv(paths).schema)
+    return spark.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)],
+        "position int, name string, type string")

@@ -53,3 +53,18 @@ def test_python_rule_runs_in_arrow_batches(spark):
     rule = python_rule(lambda s: s.split()[-1].lower())
     df = spark.createDataFrame([("100 MAIN ST",), (None,)], "a string")
     assert [r[0] for r in df.select(rule(F.col("a"))).collect()] == ["st", None]
+
+
+def test_file_inventory_and_inferred_schema(spark, scratch):
+    import os
+    for sub in ("a", "b"):
+        os.makedirs(f"{scratch}/{sub}", exist_ok=True)
+        with open(f"{scratch}/{sub}/piece.csv", "w") as fh:  # invented export for the test
+            fh.write("ID,Name,Score\n1,x,1.5\n2,y,2\n" + ("3,z,3\n" if sub == "b" else ""))
+    with open(f"{scratch}/notes.txt", "w") as fh:
+        fh.write("not an export\n")
+    inv = {r["file_path"].split("/")[-2]: r["lines"]
+           for r in csv_files.file_inventory(spark, scratch).collect()}
+    assert inv == {"a": 3, "b": 4}
+    got = [tuple(r) for r in csv_files.inferred_schema(spark, [f"{scratch}/a/piece.csv"]).collect()]
+    assert got == [(1, "ID", "int"), (2, "Name", "string"), (3, "Score", "double")]

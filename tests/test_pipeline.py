@@ -85,3 +85,17 @@ def test_plans_stay_in_the_jvm_and_prune(spark, sf001):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     scan = jobs.coordinate_quality(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<source_file:string,latitude:float,longitude:float>" in scan
+
+
+def test_case_number_reuse_made_up_rows(spark):
+    from blotter.plans.source_reports import case_number_reuse
+    rows = [  # invented reports
+        ("f", 1, "HA1", "01/02/2015 10:00:00 AM", "B", "T", "D", True, "1", 1, 2015),
+        ("f", 2, "HA1", "01/05/2015 10:00:00 AM", "B", "T", "D", True, "1", 1, 2015),
+        ("f", 2, "HA1", "bad", "B", "T", "D", True, "1", 1, 2015),
+        ("f", None, "HA1", "01/09/2015 10:00:00 AM", "B", "T", "D", True, "1", 1, 2015),
+        ("f", 3, "HA2", "01/02/2015 10:00:00 AM", "B", "T", "D", True, "1", 1, 2015),
+        ("f", 3, "HA2", "01/03/2015 10:00:00 AM", "B", "T", "D", True, "1", 1, 2015),
+    ]
+    got = [tuple(r) for r in case_number_reuse(chicago_rows(spark, rows), P.CHICAGO).collect()]
+    assert got == [("HA1", 2, 3, dt.datetime(2015, 1, 2, 10), dt.datetime(2015, 1, 5, 10))]
