@@ -662,16 +662,17 @@ def extract_catalog_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def upsert_latest_report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge Chicago exports file by file into a persistent id-keyed table
-    of latest versions; returns the final table."""
+    """Merge the Chicago exports into a persistent id-keyed table of latest
+    versions and return the table.
+
+    "Latest wins" is associative, commutative and idempotent, so merging
+    every arrived file in one job gives exactly the table that merging them
+    one at a time in any order gives, with one pass over the data instead of
+    one full-table rewrite per file.  The stream version merges per
+    micro-batch into the same kind of table."""
     root = layer_root(spark, tables_dir, "versions")
-    raw = read_source(spark, tables_dir, P.CHICAGO)
     table = VersionTable(spark, f"{root}/{uuid.uuid4().hex}")
-    # One name per export file reaches the driver (a bounded list of files).
-    files = [r[0] for r in raw.select("source_file").distinct().orderBy("source_file").collect()]
-    for name in files:
-        table.merge(raw.where(F.col("source_file") == name))
-    final = table.read()
+    final = table.merge(read_source(spark, tables_dir, P.CHICAGO))
     if final is None:
         return spark.createDataFrame([], V.VERSION_DDL)
     return final

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import checkpoint_root
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -59,6 +61,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of
     the same type.  Returns ``node, component``.
     """
+    checkpoint_root(edges.sparkSession)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_large_star(current))).checkpoint()

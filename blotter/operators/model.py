@@ -41,7 +41,7 @@ def features(rows: DataFrame) -> DataFrame:
         F.col("domestic").isNull().cast("double").alias("domestic_missing"))
 
 
-def pipeline(max_iter: int = 50, reg: float = 0.001) -> Pipeline:
+def model_stages(max_iter: int = 50, reg: float = 0.001) -> Pipeline:
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     enc = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                         outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
@@ -52,7 +52,7 @@ def pipeline(max_iter: int = 50, reg: float = 0.001) -> Pipeline:
 
 
 def train(feats: DataFrame, last_train_year: int) -> PipelineModel:
-    return pipeline().fit(feats.where(F.col("yr") <= last_train_year))
+    return model_stages().fit(feats.where(F.col("yr") <= last_train_year))
 
 
 def score(model: PipelineModel, feats: DataFrame, first_year: int, last_year: int) -> DataFrame:

@@ -264,7 +264,7 @@ def publish_yearly_tables(spark: SparkSession, root: str) -> DataFrame:
     key = F.concat(F.lower(F.regexp_replace("city", " ", "_")), F.lit("_"), F.col("yr").cast("string"))
     copy = (conformed.withColumn("table_key", key)
                      .withColumn("month", partition_month()))
-    # Only city-year keys reach the driver: one row per table, not rows.
+    # Only city-year keys reach the Spark driver: one row per table, not rows.
     keys = copy.select("table_key", "city", "yr").distinct().collect()
     yearly = f"{root}/yearly"
     (copy.select(*P.CONFORMED_COLUMNS, "table_key", "month")

@@ -67,7 +67,7 @@ def convert_files(spark: SparkSession, paths: list[str], out_root: str, strict:
     typed Parquet partitioned by source file (rewriting a file replaces only
     its own output).  Returns the routing: ``file_path, layout``."""
     routed = file_headers(spark, paths)
-    # One row per file reaches the driver: the routing table, never rows.
+    # One row per file reaches the Spark driver: the routing table, never rows.
     routing = [(r["file_path"], r["layout"]) for r in routed.collect()]
     bad = sorted(p for p, layout in routing if layout is None)
     if bad and strict:

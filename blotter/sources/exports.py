@@ -56,7 +56,7 @@ def route_layouts(lines: DataFrame) -> DataFrame:
 
 def require_fitting(routed: DataFrame) -> None:
     """Strict mode: raise an error naming every file that fits no layout
-    (one path per file reaches the driver, never line data)."""
+    (one path per file reaches the Spark driver, never line data)."""
     bad = [r["file_path"] for r in
            routed.where(F.col("layout").isNull()).select("file_path").orderBy("file_path").collect()]
     if bad:
