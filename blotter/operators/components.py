@@ -28,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every strictly larger neighbour of u to the smallest node of
     u's closed neighbourhood."""
     d = _both_ways(edges)
-    m = d.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("m"))
+    m = d.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
     return (d.where(F.col("dst") > F.col("src"))
              .join(m, "src")
              .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
