@@ -318,6 +318,16 @@ def clearance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SR.clearance_trend(_raw(spark, tables_dir, P.AUSTIN), P.AUSTIN)
 
 
+@job
+def clearance_time_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SR.clearance_time_by_district(_raw(spark, tables_dir, P.AUSTIN), P.AUSTIN)
+
+
+@job
+def arrests_by_beat_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.arrests_by_beat_month(detail_mart(spark, tables_dir))
+
+
 @job
 def resolution_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SR.resolution_breakdown(_raw(spark, tables_dir, P.SAN_FRANCISCO), P.SAN_FRANCISCO)

@@ -321,3 +321,18 @@ YEAR_OVER_YEAR_CHANGE_SQL = WITH_STAGED + """, per_year AS (
 SELECT c.city, c.yr, c.records, p.records AS prev_records, c.records - p.records AS change,
        (c.records - p.records)::DOUBLE / p.records * 100 AS pct_change
 FROM per_year c LEFT JOIN per_year p ON p.city = c.city AND p.yr = c.yr - 1"""
+
+
+def arrests_by_beat_month(detail: DataFrame) -> DataFrame:
+    """Chicago incidents and arrests per beat and month, from the detail
+    mart: where and when arrests are made."""
+    status = F.col("arrest_status")
+    return (detail.groupBy(F.col("area").alias("beat"), "trunc_to_mon")
+                  .agg(_rows().alias("records"),
+                       F.count_if(status == F.lit("arrested")).alias("arrests")))
+
+
+ARRESTS_BY_BEAT_MONTH_SQL = WITH_STAGED + ", detail AS (" + DETAIL_SQL_SELECT + """)
+SELECT area AS beat, trunc_to_mon, count(*) AS records,
+       count(*) FILTER (WHERE arrest_status = 'arrested') AS arrests
+FROM detail GROUP BY ALL"""

@@ -382,3 +382,23 @@ DUPLICATE_RATE_BY_MONTH_SQL = WITH_ORGANIZED + f"""
 SELECT source, month, sum(n)::BIGINT AS "rows", count(*) AS distinct_rows,
        1 - count(*) / sum(n) AS repeat_rate
 FROM ({_COPIES}) GROUP BY ALL"""
+
+
+def clearance_time_by_district(raw: DataFrame, profile: SourceProfile) -> DataFrame:
+    """Austin reports per district and report year: how many were cleared
+    (a clearance date that parses) and the mean and longest days taken."""
+    rows = distinct_reports(organized(raw, profile))
+    cleared = parse_event_time(F.col("clearance_date"), AUSTIN_DATE_PATTERN)
+    days = F.datediff(cleared.cast("date"), F.col("timestamp").cast("date"))
+    return (rows.groupBy("go_district", F.year("timestamp").alias("yr"))
+                .agg(_rows().alias("records"), F.count(days).alias("cleared"),
+                     F.avg(days).alias("mean_days"), F.max(days).alias("max_days")))
+
+
+CLEARANCE_TIME_BY_DISTRICT_SQL = WITH_ORGANIZED + f"""
+SELECT go_district, yr, count(*) AS records, count(d) AS cleared, avg(d) AS mean_days,
+       CAST(max(d) AS INTEGER) AS max_days
+FROM (SELECT go_district, CAST(year(ts) AS INTEGER) AS yr,
+             date_diff('day', CAST(ts AS DATE), CAST({day_month_year('clearance_date')} AS DATE)) AS d
+      FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM austin_org))
+GROUP BY ALL"""

@@ -51,6 +51,8 @@ CASES = {
     "multi_offense_incidents": (jobs.multi_offense_incidents, SR.MULTI_OFFENSE_INCIDENTS_SQL),
     "duplicate_rate_by_month": (jobs.duplicate_rate_by_month, SR.DUPLICATE_RATE_BY_MONTH_SQL),
     "null_profile": (jobs.null_profile, quality.NULL_PROFILE_SQL),
+    "clearance_time_by_district": (jobs.clearance_time_by_district, SR.CLEARANCE_TIME_BY_DISTRICT_SQL),
+    "arrests_by_beat_month": (jobs.arrests_by_beat_month, reports.ARRESTS_BY_BEAT_MONTH_SQL),
 }
 
 
