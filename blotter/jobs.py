@@ -451,6 +451,19 @@ def build_conformed(spark: SparkSession, root: str, sources=P.CONFORMED_SOURCES)
         ST.write_conformed(ST.read_organized(spark, root, p), p, root)
 
 
+def ensure_layers(spark: SparkSession, tables_dir: str, root: str,
+                  organized_sources=P.ALL_SOURCES, conformed: bool = True) -> None:
+    """Build the stored organized (and conformed) layers under ``root``
+    only where they do not exist yet; jobs that read the layers "as they
+    stand" use this instead of rebuilding them."""
+    missing = [p for p in organized_sources
+               if not ST._exists(spark, f"{root}/organized/source={p.key}")]
+    if missing:
+        build_organized(spark, tables_dir, root, missing)
+    if conformed and not ST._exists(spark, f"{root}/conformed"):
+        build_conformed(spark, root)
+
+
 def stored_staged(spark: SparkSession, root: str) -> DataFrame:
     """Staged rows over the stored conformed layer; also published as one
     temporary view per city (``stg_<city>``) and one over all cities."""
@@ -465,7 +478,7 @@ def stored_staged(spark: SparkSession, root: str) -> DataFrame:
 def organize_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the organized layer (partitioned by source, event year and
     month, rejects quarantined) and report its rows per partition."""
-    root = layer_root(spark, tables_dir, "organize")
+    root = layer_root(spark, tables_dir, "shared")
     build_organized(spark, tables_dir, root)
     return (spark.read.parquet(f"{root}/organized")
                  .groupBy("source", "yr", "mon").agg(F.count(F.lit(1)).alias("rows")))
@@ -484,7 +497,7 @@ def organize_sf_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def conform_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write organized then conformed layers; return the conformed rows."""
-    root = layer_root(spark, tables_dir, "conform")
+    root = layer_root(spark, tables_dir, "shared")
     build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
     build_conformed(spark, root)
     return ST.conformed_columns(ST.read_conformed(spark, root))
@@ -492,10 +505,10 @@ def conform_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def stage_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish staged views over a freshly built conformed layer."""
-    root = layer_root(spark, tables_dir, "stage")
-    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
-    build_conformed(spark, root)
+    """Publish staged views (one per city) over the stored conformed
+    layer, building it first if it does not exist."""
+    root = layer_root(spark, tables_dir, "shared")
+    ensure_layers(spark, tables_dir, root, P.CONFORMED_SOURCES)
     return C.select_staged(stored_staged(spark, root))
 
 
@@ -519,10 +532,8 @@ def monthly_summary_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_period(spark: SparkSession, tables_dir: str, city: str = "Chicago", year: int = 2015,
                 month: int | None = 6, day: int | None = None) -> DataFrame:
     """Conformed rows of one city in a year (and month, and day)."""
-    root = layer_root(spark, tables_dir, "conform")
-    if not ST._exists(spark, f"{root}/conformed"):
-        build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
-        build_conformed(spark, root)
+    root = layer_root(spark, tables_dir, "shared")
+    ensure_layers(spark, tables_dir, root, P.CONFORMED_SOURCES)
     return ST.conformed_columns(ST.read_conformed(spark, root, city, year, month, day))
 
 
@@ -538,10 +549,10 @@ def backfill_periods(spark: SparkSession, tables_dir: str,
 
 @job
 def available_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Organized city-months and whether they are conformed yet."""
-    root = layer_root(spark, tables_dir, "periods")
-    build_organized(spark, tables_dir, root)
-    build_conformed(spark, root)
+    """Organized city-months and whether the stored conformed data holds
+    them yet (layers built first only where missing)."""
+    root = layer_root(spark, tables_dir, "shared")
+    ensure_layers(spark, tables_dir, root, P.ALL_SOURCES)
     return ST.available_periods(spark, root)
 
 
@@ -556,10 +567,10 @@ def resume_conform_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
 
 @job
 def publish_yearly_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """External and month-partitioned tables per city and year."""
-    root = layer_root(spark, tables_dir, "yearly")
-    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
-    build_conformed(spark, root)
+    """External and month-partitioned tables per city and year over the
+    stored conformed layer (built first only if missing)."""
+    root = layer_root(spark, tables_dir, "shared")
+    ensure_layers(spark, tables_dir, root, P.CONFORMED_SOURCES)
     return ST.publish_yearly_tables(spark, root)
 
 

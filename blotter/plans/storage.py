@@ -200,8 +200,9 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_conform(spark: SparkSession, root: str, sources=P.CONFORMED_SOURCES,
-                   stop_after_batches: int | None = None) -> DataFrame:
-    """Conform every pending city-month, one city-year per batch.
+                   stop_after_batches: int | None = None, years_per_batch: int = 4) -> DataFrame:
+    """Conform every pending city-month, up to ``years_per_batch`` event
+    years of one city per batch.
 
     A batch is a single write job (dynamic overwrite of its months).  Only
     after it commits are its months appended to the ledger, so a stop at
@@ -217,12 +218,13 @@ def resume_conform(spark: SparkSession, root: str, sources=P.CONFORMED_SOURCES,
                       .join(done.where(F.col("city") == p.city).drop("city"), ["yr", "mon"], "left_anti"))
         # The pending list is one row per city-month: a bounded set of keys.
         years = sorted({r["yr"] for r in pending.select("yr").distinct().collect()})
-        for year in years:
+        for start in range(0, len(years), years_per_batch):
             if stop_after_batches is not None and batches >= stop_after_batches:
                 raise StopRequested(f"stopped after {batches} batches")
-            months = org.where(F.col("yr") == year)
-            months = months.join(done.where((F.col("city") == p.city) & (F.col("yr") == year))
-                                     .select("mon"), ["mon"], "left_anti")
+            chunk = years[start:start + years_per_batch]
+            months = org.where(F.col("yr").isin(chunk))
+            months = months.join(done.where((F.col("city") == p.city) & F.col("yr").isin(chunk))
+                                     .select("yr", "mon"), ["yr", "mon"], "left_anti")
             out = conformed_for_write(months, p)
             _write_partitioned(out, f"{root}/conformed", CONFORMED_PARTITIONS)
             (months.select(F.lit(p.city).alias("city"), "yr", "mon").distinct()
