@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -692,7 +691,7 @@ def upsert_latest_report_versions(spark: SparkSession, tables_dir: str) -> DataF
     one full-table rewrite per file.  The stream version merges per
     micro-batch into the same kind of table."""
     root = layer_root(spark, tables_dir, "versions")
-    table = VersionTable(spark, f"{root}/{uuid.uuid4().hex}")
+    table = VersionTable(spark, f"{root}/table")
     final = table.merge(read_source(spark, tables_dir, P.CHICAGO))
     if final is None:
         return spark.createDataFrame([], V.VERSION_DDL)
