@@ -18,8 +18,16 @@ PARTITION_COLUMNS = ("source", "yr", "mon")
 
 
 def with_event_time(raw: DataFrame, profile: SourceProfile) -> DataFrame:
-    """Raw rows plus the parsed ``timestamp`` (NULL when missing or invalid)."""
-    return raw.withColumn("timestamp", profile.event_time())
+    """Raw rows plus the parsed ``timestamp`` (NULL when missing or invalid).
+
+    The parse is produced by a generator (``inline`` of a one-element
+    array) rather than a projection.  Filters on a generator's output stay
+    above it, so the date text is parsed exactly once per row; with a plain
+    projection the optimizer would inline the parse into every pushed-down
+    filter (validity, staged years, periods) and evaluate it several times.
+    """
+    parsed = F.struct(profile.event_time().alias("timestamp"))
+    return raw.select("*", F.inline(F.array(parsed)))
 
 
 def organized(raw: DataFrame, profile: SourceProfile) -> DataFrame:
@@ -65,8 +73,8 @@ def layer_counts(raw: DataFrame, profile: SourceProfile) -> DataFrame:
     """One row: raw rows, NULL-date rows, rejected rows and kept rows, in a
     single pass."""
     text = F.col(profile.date_column)
-    ts = profile.event_time()
-    return raw.agg(
+    ts = F.col("timestamp")
+    return with_event_time(raw.select(profile.date_column), profile).agg(
         F.count(F.lit(1)).alias("converted"),
         F.count_if(text.isNull()).alias("null_date"),
         F.count_if(text.isNotNull() & ts.isNull()).alias("rejected"),

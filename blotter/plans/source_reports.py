@@ -18,7 +18,7 @@ from blotter.functions.streets import tokens
 from blotter.operators.conform import distinct_reports
 from blotter.operators.incidents_sql import (WITH_ORGANIZED, day_month_year,
                                              month_day_year, twelve_hour_time)
-from blotter.operators.organize import organized
+from blotter.operators.organize import organized, with_event_time
 from blotter.profiles import LINEAGE_COLUMN, SourceProfile
 
 
@@ -95,8 +95,9 @@ def late_filed_rows(raw: DataFrame, profile: SourceProfile, year_column: str | N
 
 def case_number_reuse(raw: DataFrame, profile: SourceProfile) -> DataFrame:
     """Case numbers covering two or more distinct report ids."""
-    ts = profile.event_time()
-    return (raw.where(F.col("case_number").isNotNull() & F.col("id").isNotNull())
+    ts = F.col("timestamp")
+    rows = raw.where(F.col("case_number").isNotNull() & F.col("id").isNotNull())
+    return (with_event_time(rows, profile)
                .groupBy("case_number")
                .agg(F.count_distinct("id").alias("ids"), _rows().alias("rows"),
                     F.min(ts).alias("first_date"), F.max(ts).alias("last_date"))

@@ -99,3 +99,9 @@ def test_case_number_reuse_made_up_rows(spark):
     ]
     got = [tuple(r) for r in case_number_reuse(chicago_rows(spark, rows), P.CHICAGO).collect()]
     assert got == [("HA1", 2, 3, dt.datetime(2015, 1, 2, 10), dt.datetime(2015, 1, 5, 10))]
+
+
+def test_date_text_is_parsed_once_per_row(spark, sf001):
+    """Validity and staged-year filters must not re-evaluate the parse."""
+    plan = jobs.monthly_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("gettimestamp(") == len(P.CONFORMED_SOURCES)
