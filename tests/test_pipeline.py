@@ -105,3 +105,14 @@ def test_date_text_is_parsed_once_per_row(spark, sf001):
     """Validity and staged-year filters must not re-evaluate the parse."""
     plan = jobs.monthly_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("gettimestamp(") == len(P.CONFORMED_SOURCES)
+
+
+PLAN_JOBS = ["counts_per_month", "top_streets_per_city_year", "null_profile", "parse_streets",
+             "parse_event_times", "export_line_defects", "schema_inference", "extract_catalog_links",
+             "mocode_frequency", "duplicate_rate_by_month", "check_not_null", "approx_distinct_streets"]
+
+
+def test_default_paths_have_no_python_evaluation(spark, sf001):
+    for name in PLAN_JOBS:
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
