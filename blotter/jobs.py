@@ -201,17 +201,6 @@ def organized_partition_counts(spark: SparkSession, tables_dir: str) -> DataFram
                      for p in P.ALL_SOURCES)
 
 
-@job
-def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged_incidents(spark, tables_dir)
-
-
-@job
-def conformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return conformed_incidents(spark, tables_dir)
-
-
-
 # -- source-level reports ---------------------------------------------------------
 
 _YEAR_COLUMN = {"chicago": "year"}
@@ -228,12 +217,6 @@ def _raw(spark: SparkSession, tables_dir: str, profile: P.SourceProfile) -> Data
     return read_source(spark, tables_dir, profile)
 
 
-@job
-def organize_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Kept rows per source, event year and month, computed without writing."""
-    return organized_partition_counts(spark, tables_dir)
-
-
 @job
 def source_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_all(SR.source_file_inventory(_raw(spark, tables_dir, p), p) for p in P.ALL_SOURCES)
