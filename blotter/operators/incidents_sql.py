@@ -115,3 +115,46 @@ GROUP BY ALL"""
 CONFORMED_ROWS_SQL = WITH_CONFORMED + "SELECT * FROM conformed"
 
 STAGED_ROWS_SQL = WITH_STAGED + "SELECT * FROM staged"
+
+READ_PERIOD_SQL = WITH_CONFORMED + """
+SELECT * FROM conformed
+WHERE city = 'Chicago' AND year("timestamp") = 2015 AND month("timestamp") = 6"""
+
+PARSE_STREETS_SQL = f"""
+SELECT 'chicago' AS source, coalesce(block, 'UNKNOWN') AS address,
+       {street_by_position_sql("coalesce(block, 'UNKNOWN')")} AS street FROM chicago_reports
+UNION ALL
+SELECT 'los_angeles', coalesce(location, 'UNKNOWN'),
+       {street_by_anchor_sql("coalesce(location, 'UNKNOWN')")} FROM la_reports
+UNION ALL
+SELECT 'austin', coalesce(go_location, 'UNKNOWN'),
+       {street_strip_markers_sql("coalesce(go_location, 'UNKNOWN')")} FROM austin_reports"""
+
+PARSE_EVENT_TIMES_SQL = f"""
+SELECT 'chicago' AS source, source_file, date AS text, {twelve_hour_time('date')} AS ts,
+       {twelve_hour_time('date')} IS NOT NULL AS valid
+FROM chicago_reports WHERE date IS NOT NULL
+UNION ALL
+SELECT 'los_angeles', source_file, date_occ, {twelve_hour_time('date_occ')},
+       {twelve_hour_time('date_occ')} IS NOT NULL FROM la_reports WHERE date_occ IS NOT NULL
+UNION ALL
+SELECT 'austin', source_file, go_report_date, {day_month_year('go_report_date')},
+       {day_month_year('go_report_date')} IS NOT NULL FROM austin_reports WHERE go_report_date IS NOT NULL
+UNION ALL
+SELECT 'san_francisco', source_file, date, {month_day_year('date')},
+       {month_day_year('date')} IS NOT NULL FROM sf_reports WHERE date IS NOT NULL"""
+
+DEDUPE_REPORTS_SQL = """
+SELECT source, input_rows, distinct_rows, input_rows - distinct_rows AS removed_rows FROM (
+  SELECT 'chicago' AS source, (SELECT count(*) FROM chicago_reports) AS input_rows,
+         (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM chicago_reports)) AS distinct_rows
+  UNION ALL SELECT 'los_angeles', (SELECT count(*) FROM la_reports),
+         (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM la_reports))
+  UNION ALL SELECT 'austin', (SELECT count(*) FROM austin_reports),
+         (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM austin_reports))
+  UNION ALL SELECT 'san_francisco', (SELECT count(*) FROM sf_reports),
+         (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM sf_reports)))"""
+
+STAGED_MONTHLY_COUNTS_SQL = WITH_STAGED + """
+SELECT city, CAST(date_trunc('month', time_stamp) AS TIMESTAMP) AS month, count(*) AS records
+FROM staged GROUP BY ALL"""

@@ -85,3 +85,12 @@ class VersionTable:
         nxt = (snaps[-1] + 1) if snaps else 0
         merge(self.read(), incoming).write.mode("overwrite").parquet(f"{self.root}/snapshot={nxt}")
         return self.read()
+
+
+# The same table as plain SQL over ``chicago_reports``.
+LATEST_VERSIONS_SQL = """
+SELECT id, v.case_number, v.date, v.arrest, v.updated_on, v.source_file FROM (
+  SELECT id, arg_max({'case_number': case_number, 'date': date, 'arrest': arrest,
+                      'updated_on': updated_on, 'source_file': source_file},
+                     (updated_on, source_file, case_number, date, arrest)) AS v
+  FROM chicago_reports WHERE id IS NOT NULL AND updated_on IS NOT NULL GROUP BY id)"""

@@ -78,3 +78,9 @@ def round_trip(spark: SparkSession, manifest: DataFrame, root: str) -> DataFrame
     if not diff.isEmpty():
         raise ManifestMismatchError("CSV and JSON copies of the manifest differ")
     return downloads(from_csv)
+
+
+# The downloader's pairs as plain SQL over ``portal_manifest``.
+DOWNLOADS_SQL = """
+SELECT city, dataset, replace(replace(dataset, ' ', '_'), ':', '') AS fname, download_url AS url
+FROM portal_manifest"""

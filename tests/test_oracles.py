@@ -4,7 +4,10 @@ computed by DuckDB over the same typed tables."""
 import pytest
 
 from blotter import jobs
+from blotter.operators import incidents_sql as ISQL
 from blotter.operators import quality
+from blotter.operators import versions
+from blotter.sources import manifest
 from blotter.plans import marts, reports
 from blotter.plans import source_reports as SR
 from frames import assert_same_rows, duck
@@ -53,6 +56,14 @@ CASES = {
     "null_profile": (jobs.null_profile, quality.NULL_PROFILE_SQL),
     "clearance_time_by_district": (jobs.clearance_time_by_district, SR.CLEARANCE_TIME_BY_DISTRICT_SQL),
     "arrests_by_beat_month": (jobs.arrests_by_beat_month, reports.ARRESTS_BY_BEAT_MONTH_SQL),
+    "organized_partition_counts": (jobs.organized_partition_counts, ISQL.ORGANIZED_PARTITION_COUNTS_SQL),
+    "conformed_incidents": (jobs.conformed_incidents, ISQL.CONFORMED_ROWS_SQL),
+    "staged_incidents": (jobs.staged_incidents, ISQL.STAGED_ROWS_SQL),
+    "parse_streets": (jobs.parse_streets, ISQL.PARSE_STREETS_SQL),
+    "parse_event_times": (jobs.parse_event_times, ISQL.PARSE_EVENT_TIMES_SQL),
+    "dedupe_reports": (jobs.dedupe_reports, ISQL.DEDUPE_REPORTS_SQL),
+    "upsert_latest_report_versions": (jobs.upsert_latest_report_versions, versions.LATEST_VERSIONS_SQL),
+    "manifest_io": (jobs.manifest_io, manifest.DOWNLOADS_SQL),
 }
 
 
