@@ -87,10 +87,12 @@ class VersionTable:
         return self.read()
 
 
-# The same table as plain SQL over ``chicago_reports``.
+# The same table as plain SQL over ``chicago_reports``.  The tie-break
+# after the file orders NULL below any value, as the DataFrame ordering does.
 LATEST_VERSIONS_SQL = """
 SELECT id, v.case_number, v.date, v.arrest, v.updated_on, v.source_file FROM (
   SELECT id, arg_max({'case_number': case_number, 'date': date, 'arrest': arrest,
                       'updated_on': updated_on, 'source_file': source_file},
-                     (updated_on, source_file, case_number, date, arrest)) AS v
+                     (updated_on, source_file, case_number IS NOT NULL, case_number,
+                      date IS NOT NULL, date, arrest IS NOT NULL, arrest)) AS v
   FROM chicago_reports WHERE id IS NOT NULL AND updated_on IS NOT NULL GROUP BY id)"""
