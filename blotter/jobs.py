@@ -439,10 +439,10 @@ def ensure_layers(spark: SparkSession, tables_dir: str, root: str,
     only where they do not exist yet; jobs that read the layers "as they
     stand" use this instead of rebuilding them."""
     missing = [p for p in organized_sources
-               if not ST._exists(spark, f"{root}/organized/source={p.key}")]
+               if not ST.exists(spark, f"{root}/organized/source={p.key}")]
     if missing:
         build_organized(spark, tables_dir, root, missing)
-    if conformed and not ST._exists(spark, f"{root}/conformed"):
+    if conformed and not ST.exists(spark, f"{root}/conformed"):
         build_conformed(spark, root)
 
 

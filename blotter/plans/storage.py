@@ -45,7 +45,8 @@ def _write_partitioned(df: DataFrame, path: str, partitions: Iterable[str],
     writer.partitionBy(*parts).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -175,7 +176,7 @@ def available_periods(spark: SparkSession, root: str) -> DataFrame:
     organized = (spark.read.parquet(f"{root}/organized")
                       .select("source", "yr", "mon").distinct())
     city_of = F.create_map(*[x for p in P.ALL_SOURCES for x in (F.lit(p.key), F.lit(p.city))])
-    if _exists(spark, f"{root}/conformed"):
+    if exists(spark, f"{root}/conformed"):
         conformed = (spark.read.parquet(f"{root}/conformed").select("city", "yr", "mon").distinct()
                           .withColumn("conformed", F.lit(True)))
     else:
@@ -194,7 +195,7 @@ class StopRequested(RuntimeError):
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/ledger"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], "city string, yr int, mon int")
     return spark.read.parquet(path).select("city", "yr", "mon").distinct()
 
