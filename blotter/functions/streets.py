@@ -77,10 +77,19 @@ def street_strip_markers(text: Column) -> Column:
     return street_by_anchor(strip_markers(text))
 
 
+def street_strip_marker_tokens(text: Column) -> Column:
+    """Like :func:`street_strip_markers`, but a marker is removed only as a
+    whole token, so ``10 EBONY LN`` keeps ``EBONY LN``."""
+    markers = [m.strip() for m in MARKER_SUBSTRINGS]
+    kept = F.filter(tokens(text), lambda t: ~t.isin(*markers))
+    return _after_anchor(kept)
+
+
 STREET_RULES = {
     "position": street_by_position,
     "anchor": street_by_anchor,
     "strip_markers": street_strip_markers,
+    "strip_marker_tokens": street_strip_marker_tokens,
 }
 
 

@@ -46,16 +46,21 @@ def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
                         fitting_layout(csv_fields(strip_line_break(F.col("header")))).alias("layout"))
 
 
-def read_layout(spark: SparkSession, paths: list[str], layout: str) -> DataFrame:
+def read_layout(spark: SparkSession, paths: list[str], layout: str,
+                corrupt_column: str | None = None) -> DataFrame:
     """All ``paths`` (which share ``layout``) in one typed scan, with the
-    file each row came from as ``source_path``."""
+    file each row came from as ``source_path``.  With ``corrupt_column``
+    the raw text of each line that does not fit the schema is kept in that
+    column (NULL for good lines)."""
     schema = layout_schema(layout)
     ts_cols = [f.name for f in schema.fields if f.dataType == T.TimestampNTZType()]
     read_schema = T.StructType([T.StructField(f.name, T.StringType() if f.name in ts_cols
                                               else f.dataType) for f in schema.fields])
-    df = (spark.read.schema(read_schema)
-               .option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-               .csv(paths))
+    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
+    if corrupt_column:
+        read_schema = read_schema.add(corrupt_column, T.StringType())
+        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
+    df = reader.schema(read_schema).csv(paths)
     for c in ts_cols:
         df = df.withColumn(c, F.try_to_timestamp(F.col(c), F.lit(CHICAGO_DATE_PATTERN))
                               .cast("timestamp_ntz"))

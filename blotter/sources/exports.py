@@ -47,11 +47,22 @@ def fitting_layout(names: Column) -> Column:
     return out
 
 
-def route_layouts(lines: DataFrame) -> DataFrame:
+def route_layouts(lines: DataFrame, path_rules: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per file: its fitting layout (or NULL) and header width.
-    The file's path never decides the layout."""
-    return headers(lines).select("file_path", fitting_layout(F.col("names")).alias("layout"),
-                                 F.size("names").cast("int").alias("columns"))
+
+    By default the header alone decides and the path never does.  With
+    ``path_rules`` (``(substring, layout)`` pairs, first match wins) a
+    file whose path contains a substring is given that layout instead,
+    for publishers whose headers cannot be trusted."""
+    head = headers(lines)
+    layout = fitting_layout(F.col("names"))
+    if path_rules:
+        by_path = F.lit(None).cast("string")
+        for needle, name in reversed(path_rules):
+            by_path = F.when(F.instr(F.col("file_path"), needle) > 0, F.lit(name)).otherwise(by_path)
+        layout = by_path
+    return head.select("file_path", layout.alias("layout"),
+                       F.size("names").cast("int").alias("columns"))
 
 
 def require_fitting(routed: DataFrame) -> None:

@@ -68,3 +68,21 @@ def test_file_inventory_and_inferred_schema(spark, scratch):
     assert inv == {"a": 3, "b": 4}
     got = [tuple(r) for r in csv_files.inferred_schema(spark, [f"{scratch}/a/piece.csv"]).collect()]
     assert got == [(1, "ID", "int"), (2, "Name", "string"), (3, "Score", "double")]
+
+
+def test_path_rules_and_corrupt_column(spark, scratch):
+    from blotter.profiles import LAYOUTS
+    header = ",".join(h for h, _ in LAYOUTS["austin_13"])
+    rows = [("raw/austin/2015/a.csv", 1, header), ("raw/x/b.csv", 1, "A,B")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
+    by_header = {r["file_path"]: r["layout"] for r in route_layouts(lines).collect()}
+    assert by_header == {"raw/austin/2015/a.csv": "austin_13", "raw/x/b.csv": None}
+    by_path = {r["file_path"]: r["layout"] for r in
+               route_layouts(lines, [("raw/x/", "chicago_18")]).collect()}
+    assert by_path == {"raw/austin/2015/a.csv": None, "raw/x/b.csv": "chicago_18"}
+    path = f"{scratch}/austin.csv"
+    with open(path, "w") as fh:  # invented export for the test
+        fh.write(header + "\n1,2,X,Y,1-Jan-15,L,C,,D,78701,1.5,3,4\n1,2,3\n")
+    df = csv_files.read_layout(spark, [path], "austin_13", corrupt_column="_bad")
+    bad = [r["_bad"] for r in df.collect()]
+    assert bad.count(None) == 1 and "1,2,3" in bad

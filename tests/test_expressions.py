@@ -76,3 +76,10 @@ def test_labels(spark):
     got = df.select(arrest_label(boolean_text(F.col("a"))).alias("l"),
                     sentinel_to_null(F.col("age")).alias("age")).collect()
     assert [(r["l"], r["age"]) for r in got] == [("arrested", 20), ("no arrest", None), (None, 0)]
+
+
+def test_whole_token_marker_option(spark):
+    from blotter.functions.streets import street_strip_marker_tokens
+    df = spark.createDataFrame([("10 EBONY LN",), ("1200 N IH 35 SVRD SB",), ("IH 35 NB",)], "a string")
+    got = [r[0] for r in df.select(street_strip_marker_tokens(F.col("a"))).collect()]
+    assert got == ["EBONY LN", "IH 35", ""]
