@@ -80,3 +80,18 @@ def layer_counts(raw: DataFrame, profile: SourceProfile) -> DataFrame:
         F.count_if(text.isNotNull() & ts.isNull()).alias("rejected"),
         F.count_if(ts.isNotNull()).alias("organized"),
     ).withColumn("source", F.lit(profile.key))
+
+
+class InvalidDateError(ValueError):
+    """Raised in strict mode when date text does not parse."""
+
+
+def require_valid_dates(raw: DataFrame, profile: SourceProfile) -> None:
+    """Strict mode: raise an error with the number of rejected rows per
+    export file (one count per file reaches the Spark driver)."""
+    per_file = (rejected(raw, profile).groupBy("source_file").count()
+                .orderBy("source_file").collect())
+    if per_file:
+        detail = ", ".join(f"{r['source_file']}: {r['count']}" for r in per_file)
+        raise InvalidDateError(f"{profile.key}: date text that is not a valid "
+                               f"{profile.date_pattern!r} date in {detail}")

@@ -116,3 +116,11 @@ def test_default_paths_have_no_python_evaluation(spark, sf001):
     for name in PLAN_JOBS:
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+
+
+def test_strict_dates_name_files(spark):
+    import pytest
+    rows = [("f9", 1, "HA1", "02/30/2015 10:00:00 AM", "B", "T", "D", True, "1", 1, 2015)]  # invented
+    with pytest.raises(O.InvalidDateError, match="f9: 1"):
+        O.require_valid_dates(chicago_rows(spark, rows), P.CHICAGO)
+    O.require_valid_dates(chicago_rows(spark, rows[:0]), P.CHICAGO)
