@@ -96,101 +96,121 @@ def preview_monthly(spark: SparkSession, tables_dir: str, n: int = 100) -> DataF
 
 @job
 def counts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged incidents per city and event year (counts, not rates)."""
     return reports.counts_per_year(staged_incidents(spark, tables_dir))
 
 
 @job
 def counts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged incidents per city, year and month; months without rows are absent."""
     return reports.counts_per_month(staged_incidents(spark, tables_dir))
 
 
 @job
 def count_by_day_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed incidents per city, year, month and day of month."""
     return reports.count_by_day_of_month(conformed_incidents(spark, tables_dir))
 
 
 @job
 def day_hour_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged incidents per city, ISO weekday (1 Monday) and hour of day."""
     return reports.day_hour_trend(staged_incidents(spark, tables_dir))
 
 
 @job
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 dates with the most conformed incidents per city, ties to the earlier date."""
     return reports.busiest_days(conformed_incidents(spark, tables_dir))
 
 
 @job
 def breakdown_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged incidents per city, year and reporting area (beat, district)."""
     return reports.breakdown_by_area(staged_incidents(spark, tables_dir))
 
 
 @job
 def breakdown_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged incidents per city, offense type and description."""
     return reports.breakdown_by_type(staged_incidents(spark, tables_dir))
 
 
 @job
 def breakdown_by_street(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged incidents per city and parsed street."""
     return reports.breakdown_by_street(staged_incidents(spark, tables_dir))
 
 
 @job
 def breakdown_by_arrest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chicago detail rows per month and arrest outcome."""
     return reports.breakdown_by_arrest_status(detail_mart(spark, tables_dir))
 
 
 @job
 def arrest_rate_by_type_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chicago arrest rate per offense type and year (arrests over known outcomes)."""
     return reports.arrest_rate_by_type_year(detail_mart(spark, tables_dir))
 
 
 @job
 def monthly_type_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each offense type's share of a city's incidents per month."""
     return reports.monthly_type_share(staged_incidents(spark, tables_dir))
 
 
 @job
 def top_streets_per_city_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest parsed streets per city and year."""
     return reports.top_streets_per_city_year(staged_incidents(spark, tables_dir))
 
 
 @job
 def street_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last incident, distinct days and rows per city and street."""
     return reports.street_first_last_seen(staged_incidents(spark, tables_dir))
 
 
 @job
 def victim_age_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Los Angeles staged rows per year and victim-age band."""
     return reports.victim_age_bands(staged_incidents(spark, tables_dir))
 
 
 @job
 def cross_city_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly records of the three cities side by side, over shared months."""
     return reports.cross_city_monthly(monthly_mart(spark, tables_dir))
 
 
 @job
 def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in monthly records from the previous calendar month."""
     return reports.month_over_month_change(monthly_mart(spark, tables_dir))
 
 
 @job
 def rolling_12_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records over the trailing twelve calendar months, month by month."""
     return reports.rolling_12_month_counts(monthly_mart(spark, tables_dir))
 
 
 @job
 def year_to_date_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records from January through each month, per city."""
     return reports.year_to_date_counts(monthly_mart(spark, tables_dir))
 
 
 @job
 def monthly_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """z-score of a month against the twelve preceding months; |z| > 3 flagged."""
     return reports.monthly_count_anomalies(monthly_mart(spark, tables_dir))
 
 
 @job
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly records per city against the previous year, with percent change."""
     return reports.year_over_year_change(counts_per_year(spark, tables_dir))
 
 
@@ -219,11 +239,13 @@ def _raw(spark: SparkSession, tables_dir: str, profile: P.SourceProfile) -> Data
 
 @job
 def source_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and NULL-date rows per export file of every source."""
     return union_all(SR.source_file_inventory(_raw(spark, tables_dir, p), p) for p in P.ALL_SOURCES)
 
 
 @job
 def distinct_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years present per source by event time, and for Chicago by the publisher's year."""
     return union_all(SR.distinct_years(_raw(spark, tables_dir, p), p, _YEAR_COLUMN.get(p.key))
                      for p in P.ALL_SOURCES)
 
@@ -231,12 +253,14 @@ def distinct_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def row_counts(spark: SparkSession, tables_dir: str, year: int = 2015, month: int = 1,
                day: int = 1) -> DataFrame:
+    """Kept rows per source overall, within one month and on one day."""
     return union_all(SR.row_counts(_raw(spark, tables_dir, p), p, year, month, day)
                      for p in P.ALL_SOURCES)
 
 
 @job
 def coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, zero and out-of-area coordinates per source and export file."""
     frames = []
     for key, (lat, lon, lat_rng, lon_rng) in CITY_BOUNDS.items():
         prof = P.profile(key)
@@ -247,22 +271,26 @@ def coordinate_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def late_filed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows filed in another year's export, and Chicago rows whose year column disagrees."""
     return union_all(SR.late_filed_rows(_raw(spark, tables_dir, p), p, _YEAR_COLUMN.get(p.key))
                      for p in (P.CHICAGO, P.AUSTIN))
 
 
 @job
 def case_number_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chicago case numbers that cover two or more distinct report ids."""
     return SR.case_number_reuse(_raw(spark, tables_dir, P.CHICAGO), P.CHICAGO)
 
 
 @job
 def domestic_share_by_beat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of distinct Chicago reports flagged domestic per beat and year."""
     return SR.domestic_share_by_beat(_raw(spark, tables_dir, P.CHICAGO), P.CHICAGO)
 
 
 @job
 def geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reports per 0.01-degree cell and year (Chicago, Los Angeles)."""
     return union_all(SR.geo_grid_density(_raw(spark, tables_dir, p), p, lat, lon)
                      for p, lat, lon in ((P.CHICAGO, "latitude", "longitude"),
                                          (P.LOS_ANGELES, "lat", "lon")))
@@ -270,16 +298,19 @@ def geo_grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def mocode_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Los Angeles reports containing each modus-operandi code, per year."""
     return SR.mocode_frequency(_raw(spark, tables_dir, P.LOS_ANGELES), P.LOS_ANGELES)
 
 
 @job
 def reporting_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from occurrence to report for Los Angeles, per year and area."""
     return SR.reporting_lag(_raw(spark, tables_dir, P.LOS_ANGELES), P.LOS_ANGELES)
 
 
 @job
 def premises_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reports per premises description (Chicago, Los Angeles)."""
     return (SR.premises_breakdown(_raw(spark, tables_dir, P.CHICAGO), P.CHICAGO, "location_description")
               .unionByName(SR.premises_breakdown(_raw(spark, tables_dir, P.LOS_ANGELES),
                                                  P.LOS_ANGELES, "premis_desc")))
@@ -287,41 +318,49 @@ def premises_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def victim_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Los Angeles reports per year, victim sex and descent, with mean age."""
     return SR.victim_demographics(_raw(spark, tables_dir, P.LOS_ANGELES), P.LOS_ANGELES)
 
 
 @job
 def weapon_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Los Angeles reports per weapon and crime description."""
     return SR.weapon_usage(_raw(spark, tables_dir, P.LOS_ANGELES), P.LOS_ANGELES)
 
 
 @job
 def clearance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Austin clearance outcomes per report month with mean days to clear."""
     return SR.clearance_trend(_raw(spark, tables_dir, P.AUSTIN), P.AUSTIN)
 
 
 @job
 def clearance_time_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Austin clearance counts and days to clear per district and year."""
     return SR.clearance_time_by_district(_raw(spark, tables_dir, P.AUSTIN), P.AUSTIN)
 
 
 @job
 def arrests_by_beat_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chicago incidents and arrests per beat and month."""
     return reports.arrests_by_beat_month(detail_mart(spark, tables_dir))
 
 
 @job
 def resolution_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """San Francisco incidents per year, police district and resolution."""
     return SR.resolution_breakdown(_raw(spark, tables_dir, P.SAN_FRANCISCO), P.SAN_FRANCISCO)
 
 
 @job
 def multi_offense_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """San Francisco incidents with several offense rows and their categories."""
     return SR.multi_offense_incidents(_raw(spark, tables_dir, P.SAN_FRANCISCO), P.SAN_FRANCISCO)
 
 
 @job
 def duplicate_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of kept rows that are exact repeats, per source and month."""
     return union_all(SR.duplicate_rate_by_month(_raw(spark, tables_dir, p), p) for p in P.ALL_SOURCES)
 
 
@@ -333,11 +372,13 @@ def dedupe_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def parse_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every non-NULL date text with its parsed time and validity."""
     return union_all(O.event_text_status(_raw(spark, tables_dir, p), p) for p in P.ALL_SOURCES)
 
 
 @job
 def parse_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every address (NULL filled) with the street its source's rule derives."""
     frames = []
     for p, column in ((P.CHICAGO, "block"), (P.LOS_ANGELES, "location"), (P.AUSTIN, "go_location")):
         address = fill_missing(F.col(column))
@@ -349,11 +390,13 @@ def parse_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def approx_distinct_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct streets per city and month."""
     return SR.approx_distinct_streets(staged_incidents(spark, tables_dir))
 
 
 @job
 def approx_victim_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of Los Angeles victim age per month."""
     return SR.approx_victim_age_quantiles(staged_incidents(spark, tables_dir))
 
 
@@ -361,11 +404,13 @@ def approx_victim_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 @job
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and NULLs of every column of every report table, one pass per table."""
     return union_all(Q.null_counts(_raw(spark, tables_dir, p), p.table) for p in P.ALL_SOURCES)
 
 
 @job
 def check_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated non-NULL report ids in raw and staged data, per city."""
     frames = []
     for p in P.CONFORMED_SOURCES:
         raw_ids = _raw(spark, tables_dir, p).select(F.col(p.id_column).cast("string").alias("id"))
@@ -382,11 +427,13 @@ def check_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs, sentinels, empty strings and distinct values per conformed column, city and year."""
     return Q.column_profile(conformed_incidents(spark, tables_dir))
 
 
 @job
 def run_declared_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures of the declared unique and not-null tests on staged data and the monthly mart."""
     staged = staged_incidents(spark, tables_dir)
     return Q.declared_test_failures(staged, marts.monthly_summary_mart(staged))
 
@@ -630,21 +677,25 @@ def convert_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def export_line_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Blank, short, long, open-quote lines and header fit per export file."""
     return EX.line_defects(_lines(spark, tables_dir))
 
 
 @job
 def normalize_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header names per file and position, normalized the project's way."""
     return EX.header_names(_lines(spark, tables_dir))
 
 
 @job
 def schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Narrowest type per header position over each file's well-formed lines."""
     return EX.infer_schema(_lines(spark, tables_dir))
 
 
 @job
 def dataset_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File names, city keys and raw and converted paths from manifest titles."""
     return MF.dataset_slugs(read_table(spark, tables_dir, "portal_manifest"))
 
 
@@ -658,6 +709,7 @@ def manifest_io(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def extract_catalog_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dataset result (id, title, link) of the stored catalog pages."""
     return CAT.extract_links(read_table(spark, tables_dir, "catalog_pages"))
 
 
@@ -683,6 +735,7 @@ def upsert_latest_report_versions(spark: SparkSession, tables_dir: str) -> DataF
 
 @job
 def link_case_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chicago (id, case number) pairs grouped into connected cases."""
     return CC.link_case_records(read_source(spark, tables_dir, P.CHICAGO))
 
 
