@@ -447,12 +447,12 @@ def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         raw = _raw(spark, tables_dir, p)
         counts = O.layer_counts(raw, p)
         conformed = C.conform(O.organized(raw, p), p)
-        conf_n = conformed.groupBy(F.lit(p.key).alias("source")).agg(
-            F.count(F.lit(1)).alias("conformed"))
-        staged_n = C.stage(conformed).groupBy(F.lit(p.key).alias("source")).agg(
-            F.count(F.lit(1)).alias("staged"))
-        frames.append(counts.join(conf_n, "source", "left").join(staged_n, "source", "left")
-                            .fillna(0, ["conformed", "staged"]))
+        # One pass over the conformed rows gives both counts, so the
+        # repeat-removal shuffle runs once per source.
+        layer_n = conformed.groupBy(F.lit(p.key).alias("source")).agg(
+            F.count(F.lit(1)).alias("conformed"),
+            F.count_if(C.staged_year_filter([p])).alias("staged"))
+        frames.append(counts.join(layer_n, "source", "left").fillna(0, ["conformed", "staged"]))
     out = union_all(frames)
     return out.select("source", "converted", "null_date", "rejected", "organized",
                       (F.col("organized") - F.col("conformed")).alias("duplicates"),
