@@ -232,9 +232,12 @@ def dedupe_summary(raw: DataFrame, source: str) -> DataFrame:
                   .withColumn("removed_rows", F.col("input_rows") - F.col("distinct_rows")))
 
 
-def approx_distinct_streets(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_streets(staged: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct streets per city and month
-    (relative standard deviation ``rsd``), with the exact row count."""
+    (relative standard deviation ``rsd``), with the exact row count.  At 2%
+    an error above 5% is a 2.5-sigma event (about 1% of groups), and small
+    groups are counted almost exactly by the sketch's small-range
+    correction."""
     return (staged.groupBy("city", month_start(F.col("time_stamp")).alias("month"))
                   .agg(_rows().alias("records"),
                        F.approx_count_distinct("street", rsd).alias("distinct_streets")))
