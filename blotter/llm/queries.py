@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, decontamination, exact_dedup, line_dedup, sharding, token_counts, token_files
+from blotter.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    quality,
+    sharding,
+    substring_dedup,
+    token_counts,
+    token_files,
+)
 from blotter.session import scratch_path
 
 
@@ -24,6 +35,15 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every text by a model learnt from the labels outside the held-out fold."""
+    docs = _read(spark, tables_dir).select("doc_id", "text")
+    model = quality.train(docs, _read(spark, tables_dir, "labels"))
+    return quality.score_texts(docs, model).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= quality.GOOD_FROM).cast("int").alias("predicted"))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every text and decode it again."""
     ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
@@ -35,6 +55,17 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove runs of 13 words or more that a document with a smaller id has."""
+    kept = substring_dedup.remove_repeats(_read(spark, tables_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name the component of near copies that each document belongs to."""
+    return jaccard_join.link_similar(_read(spark, tables_dir))
+
+
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drop lines that a document with a smaller id already has."""
     docs = _read(spark, tables_dir).select("doc_id", "text")

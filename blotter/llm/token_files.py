@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import simple8b
-from blotter.llm.chunks import PieceTable, slices, split_texts
+from blotter.llm.chunks import PieceTable, slices, split_texts, take_runs
 from blotter.llm.token_counts import load_tokenizer, read_tokenizer
 
 PACK_SCHEMA = ("part int, pack int, n_ids long, doc_ids array<long>, n_tokens array<int>, "
@@ -38,12 +38,6 @@ def _ids(spec: str) -> PieceTable:
     return PieceTable(measure)
 
 
-def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """``values[starts[i]:starts[i] + lengths[i]]`` of all i, end to end."""
-    ends = np.cumsum(lengths)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
-
-
 def encode_batch(texts: pa.Array, spec: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in order, each text closed by ``end_id``, and the
     ids of each text counted."""
