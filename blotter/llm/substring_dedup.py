@@ -26,6 +26,28 @@ from blotter.llm.word_hashes import Words, hash_runs, hash_words
 LENGTH, ANCHOR = 13, 5
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts as Zstandard frames with their lengths, for the way to their repeats."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = [(text or "").encode() for text in batch["text"].to_pylist()]
+        packed = {"text": pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
+                  "text_bytes": pa.array([len(t) for t in texts], pa.int64())}
+        yield pa.RecordBatch.from_pydict({c: packed[c] if c in packed else batch[c]
+                                          for c in [*batch.schema.names, "text_bytes"]})
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Undo ``_packed``, a few rows at a time."""
+    codec = pa.Codec("zstd")
+    for start in range(0, batch.num_rows, 1000):
+        part = batch.slice(start, 1000)
+        sizes = part["text_bytes"].to_pylist()
+        texts = [codec.decompress(t, n, asbytes=True) for t, n in zip(part["text"].to_pylist(), sizes)]
+        columns = {c: part[c] for c in part.schema.names if c != "text_bytes"}
+        yield from slices(pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.binary()).cast(pa.string())}))
+
+
 class Windows:
     """The ``LENGTH``-word windows of a batch of texts and their anchors."""
 
@@ -67,7 +89,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``at`` is the anchor's word in the text.  ``shared`` rows have company
     in the batch; a row without a place bears witness of it to other tasks."""
     for batch in batches:
-        for part in slices(batch, most_bytes=16_000_000):
+        for part in slices(batch):
             w = Windows(part["text"], part["doc_id"])
             places, which = np.unique(w.anchors, return_index=True)
             hashes, ids, at = w.grams[places], w.doc_id[which], places - w.first_word[which]
@@ -84,7 +106,7 @@ def _extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The windows around the seeds.  ``repeated`` ones begin in a smaller
     doc_id of the batch; the smallest one's windows still ask other tasks."""
     for batch in batches:
-        for part in slices(batch, most_bytes=16_000_000):
+        for part in _unpacked(batch):
             w = Windows(part["text"], part["doc_id"])
             lists = part["seeds"]
             seeds = lists.flatten().to_numpy()
@@ -109,7 +131,7 @@ def _covered(words: Words, starts: pa.Array) -> np.ndarray:
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in _unpacked(batch):
             words = hash_words(part["text"])
             stay = np.flatnonzero(~_covered(words, part["repeats"]))
             kept_at = np.searchsorted(stay, words.at)
@@ -123,9 +145,14 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = ends[kept_at[:-1]], ends[kept_at[1:]] - (n_kept > 0)
             data = memoryview(text.tobytes())
             kept = [str(data[a:b], "utf-8") for a, b in zip(low.tolist(), high.tolist())]
-            yield pa.RecordBatch.from_arrays([*(part[c] for c in part.schema.names if c != "repeats"), pa.array(n_words),
-                                              pa.array(n_words - n_kept), pa.array(kept, pa.string())],
-                                             [*(c for c in part.schema.names if c != "repeats"), "n_words", "n_removed", "kept_text"])
+            yield pa.RecordBatch.from_pydict({c: part[c] for c in part.schema.names if c != "repeats"} | {
+                "n_words": pa.array(n_words), "n_removed": pa.array(n_words - n_kept), "kept_text": pa.array(kept, pa.string())})
+
+
+def _columns(docs: DataFrame, text: str, *more: str) -> str:
+    """A schema: the columns of ``docs`` with ``text`` as the type of the text, and more."""
+    own = (f"`{f.name}` {text if f.name == 'text' else f.dataType.simpleString()}" for f in docs.schema)
+    return ", ".join([*own, *more])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -133,7 +160,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     A word goes if a run of 13 words around it also begins in a document
     with a smaller doc_id, in the texts as given.  ``kept_text`` joins the
-    other words by single spaces.  A null text has no words.  A row without
+    other words by single spaces.  A null text has no words and comes back empty.  A row without
     a doc_id loses nothing and takes nothing from others.  Rows may repeat,
     but a doc_id must not stand for several texts.
     """
@@ -144,12 +171,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     .withColumn("high", F.max("doc_id").over(company)).where("low <> high and at >= 0"))
     seeds = (anchors.where("shared").select("doc_id", "at").union(asked.select("doc_id", "at"))
                     .groupBy("doc_id").agg(F.collect_set("at").alias("seeds")))
-    windows = texts.join(seeds, "doc_id").mapInArrow(_extensions, "hash long, doc_id long, at int, repeated boolean")
+    packed = texts.mapInArrow(_packed, _columns(texts, "binary", "text_bytes long"))
+    windows = packed.join(seeds, "doc_id").mapInArrow(_extensions, "hash long, doc_id long, at int, repeated boolean")
     elsewhere = (windows.where("not repeated").withColumn("low", F.min("doc_id").over(company)).where("low < doc_id"))
     repeats = (windows.where("repeated").select("doc_id", "at").union(elsewhere.select("doc_id", "at"))
                       .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("repeats")))
-    kept = docs.drop("n_words", "n_removed", "kept_text", "repeats")
-    joined = kept.join(repeats, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema),
-                        "n_words long, n_removed long, kept_text string"])
-    return joined.mapInArrow(_removed, schema)
+    kept = docs.drop("n_words", "n_removed", "kept_text", "repeats", "text_bytes")
+    packed = kept.mapInArrow(_packed, _columns(kept, "binary", "text_bytes long"))
+    joined = packed.join(repeats, F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    return joined.mapInArrow(_removed, _columns(kept, "string", "n_words long", "n_removed long", "kept_text string"))
