@@ -463,34 +463,39 @@ def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def layer_root(spark: SparkSession, tables_dir: str, name: str) -> str:
     """Where a job keeps its stored layers for the tables in ``tables_dir``:
-    under the shared checkpoint folder, keyed by the input folder so runs
-    over different inputs never mix."""
+    under the shared checkpoint folder, keyed by the input folder and the
+    state of its report files.  Runs over different inputs never mix, and
+    when a file changes the layers are built anew in a folder of their own,
+    with no row or month left over from before."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "layers", digest, name)
+    version = ST.input_version(spark, [f"{tables_dir}/{p.table}.parquet" for p in P.ALL_SOURCES])
+    return work_path(spark, "layers", digest, version, name)
 
 
 def build_organized(spark: SparkSession, tables_dir: str, root: str,
                     sources=P.ALL_SOURCES) -> None:
     for p in sources:
         ST.write_organized(read_source(spark, tables_dir, p), p, root)
+        ST.mark_built(spark, root, f"organized-{p.key}")
 
 
 def build_conformed(spark: SparkSession, root: str, sources=P.CONFORMED_SOURCES) -> None:
     for p in sources:
         ST.write_conformed(ST.read_organized(spark, root, p), p, root)
+        ST.mark_built(spark, root, f"conformed-{p.key}")
 
 
 def ensure_layers(spark: SparkSession, tables_dir: str, root: str,
                   organized_sources=P.ALL_SOURCES, conformed: bool = True) -> None:
     """Build the stored organized (and conformed) layers under ``root``
-    only where they do not exist yet; jobs that read the layers "as they
-    stand" use this instead of rebuilding them."""
-    missing = [p for p in organized_sources
-               if not ST.exists(spark, f"{root}/organized/source={p.key}")]
-    if missing:
-        build_organized(spark, tables_dir, root, missing)
-    if conformed and not ST.exists(spark, f"{root}/conformed"):
-        build_conformed(spark, root)
+    for the sources whose build has not been finished.  ``root`` belongs to
+    the input files as they are now (see ``layer_root``), so a finished
+    build is never out of date."""
+    build_organized(spark, tables_dir, root,
+                    [p for p in organized_sources if not ST.is_built(spark, root, f"organized-{p.key}")])
+    if conformed:
+        build_conformed(spark, root, [p for p in P.CONFORMED_SOURCES
+                                      if not ST.is_built(spark, root, f"conformed-{p.key}")])
 
 
 def stored_staged(spark: SparkSession, root: str) -> DataFrame:

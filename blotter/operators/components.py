@@ -55,7 +55,7 @@ def _canonical(edges: DataFrame) -> DataFrame:
                  .distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``src`` and ``dst`` of
@@ -63,15 +63,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """
     checkpoint_root(edges.sparkSession)
     current = _canonical(edges).checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nxt = _canonical(_small_star(_large_star(current))).checkpoint()
         changed = (nxt.exceptAll(current).limit(1).count()
                    + current.exceptAll(nxt).limit(1).count())
         current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence every edge is (node, component minimum).
     labelled = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return (nodes.distinct()

@@ -80,7 +80,7 @@ def late_filed_rows(raw: DataFrame, profile: SourceProfile, year_column: str | N
     """Rows whose event year differs from the year their file covers, and
     rows whose publisher year disagrees with the date."""
     kept = organized(raw, profile)
-    file_year = F.regexp_extract(F.col(LINEAGE_COLUMN), r"(\d{4})", 1).cast("int")
+    file_year = F.regexp_extract(F.col(LINEAGE_COLUMN), r"(\d{4})", 1).try_cast("int")
     late = F.col("yr") != file_year
     if year_column is None:
         mismatch = F.lit(0).cast("bigint")

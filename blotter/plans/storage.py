@@ -7,6 +7,7 @@ Layout under a layer root (a folder in shared storage)::
     organized/source=<key>/yr=<YYYY>/mon=<M>/     all raw columns + timestamp
     quarantine/source=<key>/                      rejected date text
     conformed/city=<City>/yr=<YYYY>/mon=<M>/      the nine conformed columns
+    built/<part>/                                 notes of finished builds
     ledger/                                       completed conform periods
     yearly/table_key=<city>_<YYYY>/month=<ts>/    partitioned yearly copies
     marts/<name>/                                 materialized marts
@@ -21,6 +22,7 @@ one file per task.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable
 
@@ -53,6 +55,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def input_version(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the files under ``paths``: their names, sizes and times of
+    change.  It differs as soon as a file is added, removed or rewritten."""
+    jvm, seen = spark.sparkContext._jvm, []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            seen.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16]
+
+
+def mark_built(spark: SparkSession, root: str, name: str) -> None:
+    """Note that a part of the layers under ``root`` has been written to its end."""
+    spark.range(0).write.mode("overwrite").parquet(f"{root}/built/{name}")
+
+
+def is_built(spark: SparkSession, root: str, name: str) -> bool:
+    return exists(spark, f"{root}/built/{name}/_SUCCESS")
+
+
 # -- organized ------------------------------------------------------------------
 
 def write_organized(raw: DataFrame, profile: P.SourceProfile, root: str) -> None:
@@ -272,7 +297,8 @@ def publish_yearly_tables(spark: SparkSession, root: str) -> DataFrame:
     yearly = f"{root}/yearly"
     (copy.select(*P.CONFORMED_COLUMNS, "table_key", "month")
          .hint("rebalance", "table_key", "month")
-         .write.mode("overwrite").partitionBy("table_key", "month").parquet(yearly))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("table_key", "month").parquet(yearly))
     frames = []
     for row in sorted(keys, key=lambda r: r["table_key"]):
         tk, city, yr = row["table_key"], row["city"], row["yr"]

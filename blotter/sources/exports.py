@@ -195,12 +195,14 @@ def infer_schema(lines: DataFrame) -> DataFrame:
                  .where(F.col("v") != ""))
     v = F.col("v")
     is_integer = v.rlike(r"^[+-]?[0-9]+$")
+    # A cast alone also takes type suffixes, as in 1D or 08F.
+    is_decimal = v.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$")
     stats = (cells.groupBy("file_path", "pos")
                   .agg(F.count(F.lit(1)).alias("non_empty"),
                        F.bool_and(F.lower(v).isin("true", "false")).alias("b"),
                        F.bool_and(is_integer & v.try_cast("int").isNotNull()).alias("i"),
                        F.bool_and(is_integer & v.try_cast("bigint").isNotNull()).alias("l"),
-                       F.bool_and(v.try_cast("double").isNotNull()).alias("d")))
+                       F.bool_and(is_decimal & v.try_cast("double").isNotNull()).alias("d")))
     kind = (F.when(F.col("non_empty").isNull() | (F.col("non_empty") == 0), "string")
              .when(F.col("b"), "boolean").when(F.col("i"), "int").when(F.col("l"), "bigint")
              .when(F.col("d"), "double").otherwise("string"))

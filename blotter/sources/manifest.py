@@ -41,23 +41,27 @@ def dataset_slugs(manifest: DataFrame) -> DataFrame:
         F.concat(F.lit("converted/"), key, F.lit("/"), fname).alias("converted_path"))
 
 
+#: White space around a title is part of it.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 class ManifestMismatchError(RuntimeError):
     """The CSV and JSON copies of the manifest disagree."""
 
 
 def write_manifest(manifest: DataFrame, root: str) -> None:
-    """Write the manifest as headered CSV and as JSON, one folder per city."""
+    """Replace the manifest's headered CSV and JSON copies, one folder per city."""
     out = manifest.withColumn("city_key", city_key(F.col("city")))
-    (out.write.mode("overwrite").partitionBy("city_key")
-        .option("header", True).option("escape", '"').csv(f"{root}/csv"))
-    out.write.mode("overwrite").partitionBy("city_key").json(f"{root}/json")
+    whole = {"partitionOverwriteMode": "static"}  # cities that left the manifest go too
+    (out.write.mode("overwrite").options(**whole, **CSV_FORMAT).partitionBy("city_key").csv(f"{root}/csv"))
+    out.write.mode("overwrite").options(**whole).partitionBy("city_key").json(f"{root}/json")
 
 
 def read_manifest(spark: SparkSession, root: str, fmt: str) -> DataFrame:
     schema = MANIFEST_DDL + ", city_key string"
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').csv(f"{root}/csv")
+        return reader.options(**CSV_FORMAT).csv(f"{root}/csv")
     return reader.json(f"{root}/json")
 
 
