@@ -24,12 +24,14 @@ from blotter.llm.word_hashes import Words, hash_runs, hash_words
 
 #: Words of a passage that count as a repeat, and of an anchor.
 LENGTH, ANCHOR = 13, 5
+#: Bytes of text taken at once; the arrays made from them are some 30 times as large.
+SLICE = 3_000_000
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts as Zstandard frames with their lengths, for the way to their repeats."""
     codec = pa.Codec("zstd")
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, most_bytes=SLICE)):
         texts = [(text or "").encode() for text in batch["text"].to_pylist()]
         packed = {"text": pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary()),
                   "text_bytes": pa.array([len(t) for t in texts], pa.int64())}
@@ -45,7 +47,8 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         sizes = part["text_bytes"].to_pylist()
         texts = [codec.decompress(t, n, asbytes=True) for t, n in zip(part["text"].to_pylist(), sizes)]
         columns = {c: part[c] for c in part.schema.names if c != "text_bytes"}
-        yield from slices(pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.binary()).cast(pa.string())}))
+        texts = pa.array(texts, pa.binary()).cast(pa.string())
+        yield from slices(pa.RecordBatch.from_pydict(columns | {"text": texts}), most_bytes=SLICE)
 
 
 class Windows:
@@ -89,7 +92,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``at`` is the anchor's word in the text.  ``shared`` rows have company
     in the batch; a row without a place bears witness of it to other tasks."""
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, most_bytes=SLICE):
             w = Windows(part["text"], part["doc_id"])
             places, which = np.unique(w.anchors, return_index=True)
             hashes, ids, at = w.grams[places], w.doc_id[which], places - w.first_word[which]
