@@ -23,6 +23,8 @@ from blotter.llm import simple8b
 from blotter.llm.chunks import PieceTable, slices, split_texts, take_runs
 from blotter.llm.token_counts import load_tokenizer, read_tokenizer
 
+#: Text in a pack.  Coding takes about 20 times as much memory.
+PACK_BYTES = 2_000_000
 PACK_SCHEMA = ("part int, pack int, n_ids long, doc_ids array<long>, n_tokens array<int>, "
                "words binary, block_words binary, block_escapes binary")
 
@@ -64,7 +66,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for run in slices(batch):
+            for run in slices(batch, most_bytes=PACK_BYTES):
                 ids, n_tokens = encode_batch(run["text"], spec, end_id)
                 packed = simple8b.encode(ids.astype(np.uint64))
                 yield pa.RecordBatch.from_pydict({
