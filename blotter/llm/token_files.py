@@ -37,7 +37,7 @@ def _ids(spec: str) -> PieceTable:
         found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
-    return PieceTable(measure)
+    return PieceTable(measure, most=200_000)
 
 
 def encode_batch(texts: pa.Array, spec: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
