@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -66,22 +67,30 @@ def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class PieceTable:
     """Remembers what ``measure`` gave for pieces, across batches.
 
-    ``measure`` takes a list of distinct pieces and returns one value each.
-    Beyond ``most`` pieces it keeps those of the current batch alone, which
-    bounds its memory and changes no result.
+    ``measure`` takes a list of distinct pieces and returns an Arrow array of
+    ``value_type`` with one value each.  Pieces and values are held as Arrow
+    arrays, at a tenth of the memory of Python objects.  Beyond ``most``
+    pieces it keeps those of the current batch alone, which bounds its memory
+    and changes no result.
     """
 
-    def __init__(self, measure: Callable[[list[str]], list], most: int = 600_000):
-        self.measure, self.most, self.known = measure, most, {}
-
-    def lookup(self, pieces: list[str]) -> list:
-        missing = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(missing) > self.most:
-            self.known = {p: self.known[p] for p in pieces if p in self.known}
-        for start in range(0, len(missing), 1000):
-            some = missing[start:start + 1000]
-            self.known.update(zip(some, self.measure(some)))
-        return [self.known[p] for p in pieces]
+    def __init__(self, measure: Callable[[list[str]], pa.Array], value_type: pa.DataType, most: int = 1_000_000):
+        self.measure, self.most = measure, most
+        self.pieces, self.values = pa.array([], pa.string()), pa.array([], value_type)
+
+    def lookup(self, pieces: pa.Array) -> pa.Array:
+        at = pc.index_in(pieces, value_set=self.pieces).fill_null(-1).to_numpy().copy()
+        new = at < 0
+        missing = pieces.filter(pa.array(new))
+        at[new] = len(self.pieces) + np.arange(len(missing))
+        measured = [self.measure(missing[start:start + 1000].to_pylist()) for start in range(0, len(missing), 1000)]
+        values = pa.concat_arrays([self.values, *measured])
+        found = values.take(pa.array(at))
+        if len(values) > self.most:
+            self.pieces, self.values = pieces, found
+        else:
+            self.pieces, self.values = pa.concat_arrays([self.pieces, missing]), values
+        return found
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

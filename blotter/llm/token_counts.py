@@ -37,21 +37,37 @@ def load_tokenizer(spec: str):
     return tokenizer
 
 
+def encode_pieces(tokenizer, pieces: list[str]) -> pa.ListArray:
+    """The ids of each piece.
+
+    The pieces are encoded as one text with a special token after each, which
+    the tokenizer splits off before anything else; a call per piece costs more.
+    If a piece holds that token itself, or there is none, each goes alone.
+    """
+    plain = [(at, token.content) for at, token in tokenizer.get_added_tokens_decoder().items()
+             if token.special and not (token.lstrip or token.rstrip or token.single_word)]
+    if plain:
+        end_id, end = plain[-1]
+        ids = np.array(tokenizer.encode(end.join([*pieces, ""]), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(ids == end_id)
+        if len(ends) == len(pieces):
+            offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, ids[ids != end_id])
+    each = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return pa.array(each, pa.list_(pa.uint32()))
+
+
 @functools.lru_cache(maxsize=2)
 def _lengths(spec: str) -> PieceTable:
     tokenizer = load_tokenizer(spec)
-
-    def measure(pieces: list[str]) -> list[int]:
-        return [len(e) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    return PieceTable(measure)
+    return PieceTable(lambda pieces: encode_pieces(tokenizer, pieces).value_lengths().cast(pa.int64()), pa.int64())
 
 
 def count_batch(texts: pa.Array, spec: str) -> np.ndarray:
     """Tokens of each text; null counts as empty."""
     pieces, at = split_texts(texts)
     coded = pieces.dictionary_encode()
-    lengths = np.array(_lengths(spec).lookup(coded.dictionary.to_pylist()), np.int64)
+    lengths = _lengths(spec).lookup(coded.dictionary).to_numpy()
     codes = coded.indices.to_numpy()
     total = np.concatenate([[0], np.cumsum(lengths[codes])]) if len(codes) else np.zeros(1, np.int64)
     return np.diff(total[at])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import simple8b
 from blotter.llm.chunks import PieceTable, slices, split_texts, take_runs
-from blotter.llm.token_counts import load_tokenizer, read_tokenizer
+from blotter.llm.token_counts import encode_pieces, load_tokenizer, read_tokenizer
 
 #: Text in a pack.  Coding takes about 20 times as much memory.
 PACK_BYTES = 2_000_000
@@ -32,12 +32,7 @@ PACK_SCHEMA = ("part int, pack int, n_ids long, doc_ids array<long>, n_tokens ar
 @functools.lru_cache(maxsize=2)
 def _ids(spec: str) -> PieceTable:
     tokenizer = load_tokenizer(spec)
-
-    def measure(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, np.uint32).tobytes() for e in found]
-
-    return PieceTable(measure, most=200_000)
+    return PieceTable(lambda pieces: encode_pieces(tokenizer, pieces), pa.list_(pa.uint32()))
 
 
 def encode_batch(texts: pa.Array, spec: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,9 +41,9 @@ def encode_batch(texts: pa.Array, spec: str, end_id: int) -> tuple[np.ndarray, n
     pieces, at = split_texts(texts)
     # The end of a text is a piece of its own, with a code behind the others.
     coded = pieces.dictionary_encode()
-    found = _ids(spec).lookup(coded.dictionary.to_pylist())
-    lengths = np.array([len(x) // 4 for x in found] + [1])
-    ids = np.frombuffer(b"".join(found) + np.uint32(end_id).tobytes(), np.uint32)
+    found = _ids(spec).lookup(coded.dictionary)
+    lengths = np.append(np.diff(found.offsets.to_numpy()), 1)
+    ids = np.append(found.flatten().to_numpy(), np.uint32(end_id))
     codes = np.insert(coded.indices.to_numpy(), at[1:], len(found))
     lengths_at = np.cumsum(lengths) - lengths
     total = np.concatenate([[0], np.cumsum(lengths[codes])])

@@ -4,11 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.llm import byte_bpe, simple8b, token_counts, token_files
+from blotter.llm.chunks import PieceTable
 
 
 def _library(path):
@@ -57,6 +59,21 @@ def test_counts_equal_the_library(odd_docs, tokenizer_dir):
         assert row.n_tokens == len(tokenizer.encode(row.text or "", add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("pieces", [["the", " cat", "\n\n", " é1"], [" a<|endoftext|>", " b"], [" <|endoftext|", ">"], []])
+def test_pieces_encode_as_alone(tokenizer_dir, name, pieces):
+    tokenizer = _library(f"{tokenizer_dir}/{name}")
+    alone = [tokenizer.encode(p, add_special_tokens=False).ids for p in pieces]
+    assert token_counts.encode_pieces(tokenizer, pieces).to_pylist() == alone
+
+
+def test_a_full_piece_table_gives_the_same_values():
+    table = PieceTable(lambda pieces: pa.array([len(p) for p in pieces], pa.int64()), pa.int64(), most=4)
+    for pieces in (["a", "bb", "ccc"], ["bb", "dddd", "eeeee"], [], ["a", "eeeee"]):
+        assert table.lookup(pa.array(pieces, pa.string())).to_pylist() == [len(p) for p in pieces]
+        assert len(table.pieces) <= 4
+
+
 def test_token_files_hold_the_corpus_in_order(spark, odd_docs, tokenizer_dir, scratch):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     tokenizer = _library(path)
