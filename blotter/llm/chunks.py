@@ -79,7 +79,11 @@ class PieceTable:
         self.pieces, self.values = pa.array([], pa.string()), pa.array([], value_type)
 
     def lookup(self, pieces: pa.Array) -> pa.Array:
-        at = pc.index_in(pieces, value_set=self.pieces).fill_null(-1).to_numpy().copy()
+        # The hash table is built over the batch's pieces, as they are fewer.
+        place = pc.index_in(self.pieces, value_set=pieces).fill_null(-1).to_numpy()
+        known = np.flatnonzero(place >= 0)
+        at = np.full(len(pieces), -1)
+        at[place[known]] = known
         new = at < 0
         missing = pieces.filter(pa.array(new))
         at[new] = len(self.pieces) + np.arange(len(missing))
