@@ -1,9 +1,10 @@
 """Find benchmark passages in training documents, also with words replaced.
 
-A spaced seed looks at some of the words in a span and skips the others, so
-a replaced word spoils only the seeds that look at it.  The seeds' hashes of
-documents and benchmark are joined.  Each hit fixes an alignment of a
-document and an item, and the aligned words are then compared one by one.
+An item is cut into short stretches.  If enough of its words agree with a
+document, at least one stretch has its share of them, however the replaced
+words lie.  So each document word that a stretch has too is tried as the first
+that agrees: where the rest of the stretch brings its share, the whole item is
+compared word by word.  No pair within the rule is missed.
 """
 
 from __future__ import annotations
@@ -13,33 +14,32 @@ from pyspark.sql import functions as F
 
 from blotter.session import scratch_path
 
-#: Words that a seed looks at (1) and skips (0).
-MASKS = ("110101101", "101100111")
-SPAN = len(MASKS[0])
+#: The most words in a stretch.
+STRETCH = 12
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:
-    """The words of a text in lower case, hashed."""
-    found = F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(" \t\n\x0b\f\r")), WHITE_SPACE)
-    return F.transform(found, lambda w: F.xxhash64(w))
+    """The words of a text in lower case, hashed; null if it has none."""
+    trimmed = F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r"))
+    return F.transform(F.split(F.nullif(trimmed, F.lit("")), WHITE_SPACE), lambda w: F.xxhash64(w))
 
 
-def _seeds(column: str) -> Column:
-    """Hashes of all spans of a word array, for each mask."""
-    spans = F.when(F.size(column) >= SPAN, F.sequence(F.lit(0), F.size(column) - SPAN))
+def _first_words(items: DataFrame) -> DataFrame:
+    """A row per item word that can be the first to agree in its stretch.
 
-    def seen(mask: str):
-        looked = [k for k, bit in enumerate(mask) if bit == "1"]
-        return lambda start: F.xxhash64(*(F.get(column, start + k) for k in looked))
-
-    return F.array(*(F.transform(spans, seen(mask)) for mask in MASKS))
-
-
-def _seed_rows(rows: DataFrame, id_column: str, at: str) -> DataFrame:
-    """A row per seed: the id, the mask, the word position and the hash."""
-    by_mask = rows.select(id_column, F.posexplode(_seeds("_words")).alias("mask", "_hashes"))
-    return by_mask.select(id_column, "mask", F.posexplode("_hashes").alias(at, "hash"))
+    ``next_1`` and so on are the words after it in the stretch, and
+    ``n_more`` is how many of them must agree too.
+    """
+    n_stretches = F.ceil(F.col("n_item_words") / STRETCH)
+    length = F.ceil(F.col("n_item_words") / n_stretches)
+    end = F.least("n_item_words", (F.floor(F.col("item_at") / length) + 1) * length)
+    following = [F.when(F.col("item_at") + k < F.col("end"), F.get("_item", F.col("item_at") + k)).alias(f"next_{k}")
+                 for k in range(1, STRETCH)]
+    return (items.select("*", F.posexplode("_item").alias("item_at", "word"))
+                 .select("*", end.alias("end"), (F.ceil(F.col("n_needed") / n_stretches) - 1).cast("int").alias("n_more"))
+                 .where("item_at + n_more < end")
+                 .select("item_id", "n_item_words", "item_at", "word", "n_more", *following))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: int = 12, min_share: float = 0.75,
@@ -53,35 +53,42 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_words: in
     for each pair, with its best alignment.
 
     The benchmark is sent to the executors in blocks of about
-    ``block_seeds`` seeds, whatever its size.  Items shorter than a seed's
-    span have no seed and are not searched.  Null texts have no words.  Rows
-    without an id are not searched, as a pair could not name them.
+    ``block_seeds`` words, whatever its size.  Items of more than
+    ``STRETCH * (min_words - 1)`` words are compared wherever a single word
+    agrees, which takes longer.  Null texts have no words.  Rows without an
+    id are not searched, as a pair could not name them.
     """
     spark = docs.sparkSession
-    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("_words"))
-    items = (benchmark.where(F.col("item_id").isNotNull())
-                      .select("item_id", words(F.col("text")).alias("_words")).distinct())
-    path = scratch_path(spark, "seeds")
-    _seed_rows(items, "item_id", "item_at").write.parquet(path)
-    seeds = spark.read.schema("item_id long, mask int, item_at int, hash long").parquet(path)
-    n_blocks = seeds.count() // block_seeds + 1
-    hits = None
+    # Outer, as Spark otherwise adds a filter that finds the words a second time.
+    texts = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("_words"))
+                 .select("doc_id", "_words", F.posexplode_outer("_words").alias("at", "word")))
+    path = scratch_path(spark, "benchmark-items")
+    n_words = F.size("_item")
+    (benchmark.where(F.col("item_id").isNotNull()).select("item_id", words(F.col("text")).alias("_item"))
+              .where(F.col("_item").isNotNull()).distinct()
+              .select("item_id", "_item", n_words.alias("n_item_words"),
+                      F.least(F.lit(min_words), F.ceil(n_words * min_share)).cast("int").alias("n_needed"))
+              .write.parquet(path))
+    items = spark.read.schema("item_id long, _item array<long>, n_item_words int, n_needed int").parquet(path)
+    n_blocks = (items.agg(F.sum("n_item_words")).first()[0] or 0) // block_seeds + 1
+    more = sum((F.when(F.get("_words", F.col("at") + k) == F.col(f"next_{k}"), 1).otherwise(0) for k in range(1, STRETCH)), F.lit(0))
+    # The part of the document that lies beside the item.
+    beside = F.slice("_words", F.greatest("at_word", F.lit(0)) + 1, F.col("n_item_words"))
+    agree = F.size(F.filter(F.sequence(F.lit(0), F.col("n_item_words") - 1),
+                            lambda i: F.get("_item", i) == F.get("_beside", i + F.least("at_word", F.lit(0)))))
+    found = None
     for block in range(n_blocks):
-        some = F.broadcast(seeds.where(F.pmod("hash", F.lit(n_blocks)) == block))
-        found = (_seed_rows(texts, "doc_id", "at").join(some, ["hash", "mask"])
-                 .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("at_word")))
-        hits = found if hits is None else hits.union(found)
-    candidates_path = scratch_path(spark, "alignments")
-    hits.distinct().write.parquet(candidates_path)
-    alignments = spark.read.schema("doc_id long, item_id long, at_word int").parquet(candidates_path)
-    item_words = items.withColumnRenamed("_words", "_item")
-    n_item = F.size("_item")
-    agree = F.size(F.filter(F.sequence(F.lit(0), n_item - 1), lambda i: F.get("_item", i) == F.get("_words", i + F.col("at_word"))))
+        some = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == block)
+        first = F.broadcast(_first_words(some).withColumnRenamed("word", "_word"))
+        pairs = (texts.join(first, (F.col("word") == F.col("_word")) & (more >= F.col("n_more")))
+                      .withColumn("at_word", F.col("at") - F.col("item_at"))
+                      .select("doc_id", "item_id", "at_word", beside.alias("_beside"))
+                      .join(F.broadcast(some), "item_id")
+                      .select("doc_id", "item_id", agree.alias("n_matched"), "n_item_words", "at_word", "n_needed")
+                      .where("n_matched >= n_needed").drop("n_needed"))
+        found = pairs if found is None else found.union(pairs)
     best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("n_matched"), "at_word")
-    return (texts.join(alignments, "doc_id").join(item_words, "item_id")
-                 .select("doc_id", "item_id", agree.alias("n_matched"), n_item.alias("n_item_words"), "at_word")
-                 .where(F.col("n_matched") >= F.least(F.lit(min_words), F.ceil(F.col("n_item_words") * min_share)))
-                 .withColumn("_n", F.row_number().over(best)).where("_n = 1").drop("_n"))
+    return found.withColumn("_n", F.row_number().over(best)).where("_n = 1").drop("_n")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Copies, lines, shards and benchmark passages against plain Python."""
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -121,3 +123,48 @@ def test_benchmark_passages(spark, odd_docs, no_docs):
     assert {r.doc_id for r in clean.collect()} == {5, 6, 7, 8, None}
     assert decontamination.find_benchmark_passages(no_docs, benchmark).count() == 0
     assert decontamination.drop_contaminated(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
+
+
+def _best_alignments(docs, items):
+    """Every pair within the rule, by trying all alignments."""
+    out = {}
+    for i, text in docs.items():
+        for k, item in items.items():
+            agree = {at: sum(0 <= at + j < len(text) and text[at + j] == w for j, w in enumerate(item))
+                     for at in range(1 - len(item), len(text))}
+            at = min(agree, key=lambda a: (-agree[a], a))
+            if agree[at] >= min(12, -(-3 * len(item) // 4)):
+                out[i, k] = (agree[at], at)
+    return out
+
+
+def _passages(spark, docs, items):
+    texts = spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(texts, benchmark).collect()
+    pairs = {(r.doc_id, r.item_id): (r.n_matched, r.at_word) for r in found}
+    assert len(pairs) == len(found)
+    return pairs
+
+
+def test_benchmark_passages_with_any_words_replaced(spark):
+    # Made up for the test: each way to replace as many words of an item as the rule allows.
+    items = {n: [f"w{n}.{i}" for i in range(n)] for n in (9, 10, 12, 13, 16, 40, 150)}
+    texts = [["before", *("new" if i in gone else w for i, w in enumerate(item)), "after"]
+             for n, item in items.items() if n <= 16 for gone in combinations(range(n), n - min(12, -(-3 * n // 4)))]
+    texts += [["new" if i % 3 == 2 else w for i, w in enumerate(items[40])],
+              [w if i % 13 == 5 else "new" for i, w in enumerate(items[150])]]
+    docs = dict(enumerate(texts))
+    expected = _best_alignments(docs, items)
+    assert {i for i, _ in expected} == set(docs)
+    assert _passages(spark, docs, items) == expected
+
+
+def test_benchmark_passages_among_common_words(spark):
+    # Made up for the test: few different words, so that many alignments agree by chance.
+    rng = random.Random(5)
+    items = {n: rng.choices("abcdefgh", k=n) for n in range(1, 60)}
+    docs = {i: rng.choices("abcdefgh", k=rng.randrange(1, 90)) for i in range(60)}
+    expected = _best_alignments(docs, items)
+    assert 0 < len(expected) < len(docs) * len(items)
+    assert _passages(spark, docs, items) == expected
