@@ -160,6 +160,16 @@ def test_benchmark_passages_with_any_words_replaced(spark):
     assert _passages(spark, docs, items) == expected
 
 
+def test_short_benchmark_items(spark):
+    # Made up for the test: items of 1 to 8 words, whole and with one word replaced.
+    items = {n: [f"w{n}.{i}" for i in range(n)] for n in range(1, 9)}
+    texts = [[*item[:gone], "new", *item[gone + 1:], "after"] for item in items.values() for gone in range(len(item))]
+    docs = dict(enumerate([*items.values(), *texts]))
+    expected = _best_alignments(docs, items)
+    assert {(n - 1, n) for n in items} <= set(expected)
+    assert _passages(spark, docs, items) == expected
+
+
 def test_benchmark_passages_among_common_words(spark):
     # Made up for the test: few different words, so that many alignments agree by chance.
     rng = random.Random(5)
