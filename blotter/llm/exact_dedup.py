@@ -86,9 +86,35 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = mark_duplicates(docs, index).where("kept").select(
+def _mark_in_order(docs: DataFrame, index: DigestIndex, batches: int) -> DataFrame:
+    """``mark_duplicates`` for doc_id ranges in ascending order, rows without a doc_id last."""
+    shares = F.array(*(F.lit(k / batches) for k in range(1, batches)))
+    cuts = docs.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] if batches > 1 else None
+    cuts = sorted(set(cuts or []))
+    column, out = F.col("doc_id"), None
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        inside = F.lit(True) if low is None else column > low
+        inside = inside & (column <= high) if high is not None else inside | column.isNull()
+        part = mark_duplicates(docs.where(inside), index)
+        out = part if out is None else out.union(part)
+    return out
+
+
+def mark_duplicates_in_order(docs: DataFrame, index: DigestIndex, batches: int = 3) -> DataFrame:
+    """Take a whole table through ``index`` as ``batches`` doc_id ranges.
+
+    The result is that of ``mark_duplicates`` for the table as one batch:
+    the smallest doc_id of each text stays, and ``group_size`` counts the
+    rows of all ranges.
+    """
+    marked = _mark_in_order(docs, index, batches)
+    sizes = marked.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
+    return marked.drop("group_size").join(sizes, "text_sha256").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def drop_duplicates(docs: DataFrame, index: DigestIndex, batches: int = 1) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns, taken as ``batches`` doc_id ranges."""
+    kept = _mark_in_order(docs, index, batches).where("kept").select(
         F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
     hashed = docs.withColumn("_own", digest(F.col("text")))
     found = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")), "left_semi")

@@ -32,6 +32,19 @@ def test_exact_copies(spark, odd_docs, no_docs, scratch):
     assert exact_dedup.mark_duplicates(no_docs, index).count() == 0
 
 
+def test_copies_are_found_across_ranges(spark, odd_docs, scratch):
+    # Made up for the test: texts without a doc_id, one of them also in the table with one.
+    docs = odd_docs.select("doc_id", "text").union(odd_docs.where("doc_id % 9 = 0").selectExpr("doc_id + 100000", "text"))
+    docs = docs.union(spark.createDataFrame([(None, "no id"), (None, "no id"), (None, "")], "doc_id long, text string"))
+    whole = exact_dedup.mark_duplicates(docs, exact_dedup.DigestIndex(spark, f"{scratch}/whole", buckets=4))
+    index = exact_dedup.DigestIndex(spark, f"{scratch}/ranges", buckets=4)
+    found = exact_dedup.mark_duplicates_in_order(docs, index, batches=3)
+    assert Counter(found.collect()) == Counter(whole.collect())
+    assert index.rows().select("batch").distinct().count() == 3
+    kept = exact_dedup.drop_duplicates(docs, exact_dedup.DigestIndex(spark, f"{scratch}/dropped", buckets=4), batches=3)
+    assert kept.count() == whole.where("kept").count()
+
+
 def test_dropping_copies_keeps_columns(spark, odd_docs, scratch):
     index = exact_dedup.DigestIndex(spark, scratch, buckets=4)
     twice = odd_docs.union(odd_docs)
