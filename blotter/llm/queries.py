@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from blotter.llm import (
     byte_bpe,
+    collocations,
     decontamination,
     exact_dedup,
     jaccard_join,
+    licenses,
     line_dedup,
     quality,
     sharding,
@@ -109,3 +111,13 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item."""
     return decontamination.find_benchmark_passages(_read(spark, tables_dir), _read(spark, tables_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of every language."""
+    return collocations.find_collocations(_read(spark, tables_dir))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every text mentions."""
+    return licenses.scan_licenses(_read(spark, tables_dir))
