@@ -25,7 +25,7 @@ def digest(text: Column) -> Column:
 
 
 class DigestIndex:
-    """The first row seen of each distinct text: ``digest, keep_id, batch, keep_row``.
+    """The first document seen of each distinct text: ``digest, keep_id, batch``.
 
     ``path`` must be storage that all executors share.  The number of
     buckets is fixed when the index is made and is part of its location.
@@ -35,7 +35,7 @@ class DigestIndex:
         self.spark, self.path, self.buckets = spark, f"{path}/buckets-{buckets}", buckets
         self.table = "digest_index_" + hashlib.sha256(self.path.encode()).hexdigest()[:16]
         spark.sql(f"""CREATE TABLE IF NOT EXISTS {self.table}
-                      (digest BINARY, keep_id BIGINT, batch STRING, keep_row BIGINT) USING parquet
+                      (digest BINARY, keep_id BIGINT, batch STRING) USING parquet
                       CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{self.path}'""")
 
     def bucketed(self) -> DataFrame:
@@ -44,14 +44,29 @@ class DigestIndex:
 
     def rows(self) -> DataFrame:
         """The same rows without the buckets, for joins that may split a hot digest."""
-        return self.spark.read.schema("digest binary, keep_id bigint, batch string, keep_row bigint").parquet(self.path)
-
-    def append(self, fresh: DataFrame) -> None:
-        fresh.repartition(self.buckets, "digest").write.insertInto(self.table)
+        return self.spark.read.schema("digest binary, keep_id bigint, batch string").parquet(self.path)
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        """Append the digests of ``rows`` that the index lacks, each with its smallest doc_id."""
+        firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        fresh = firsts.join(self.bucketed().hint("merge"), "digest", "left_anti")
+        (fresh.select("digest", "keep_id", F.lit(batch).alias("batch"))
+              .repartition(self.buckets, "digest").write.insertInto(self.table))
         self.spark.catalog.refreshTable(self.table)
 
 
-def mark_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
+def _doc_id_ranges(rows: DataFrame, ranges: int) -> list[Column]:
+    """Conditions that cut ``rows`` into ascending doc_id ranges, rows without a doc_id in the last."""
+    shares = F.array(*(F.lit(k / ranges) for k in range(1, ranges)))
+    cuts = rows.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] if ranges > 1 else None
+    cuts, column, out = sorted(set(cuts or [])), F.col("doc_id"), []
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        inside = F.lit(True) if low is None else column > low
+        out.append(inside & (column <= high) if high is not None else inside | column.isNull())
+    return out
+
+
+def mark_duplicates(docs: DataFrame, index: DigestIndex, ranges: int = 1, batch: str | None = None) -> DataFrame:
     """Decide for every row of a batch whether it stays, and add the batch to ``index``.
 
     Returns a row per input row: ``doc_id``, ``keep_id`` (doc_id of the row
@@ -60,61 +75,34 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     doc_id stays, and none where an earlier batch had the text.  Of rows
     that also share the doc_id exactly one stays; a row without a doc_id
     stays only if no equal text has one.
+
+    The batch reaches the index as ``ranges`` doc_id ranges in ascending
+    order, which changes no result.  A run that was stopped can be repeated
+    under the same ``batch`` name: what it had added already is its own.
     """
-    spark, batch = docs.sparkSession, uuid.uuid4().hex
+    spark, batch = docs.sparkSession, batch or uuid.uuid4().hex
     work = scratch_path(spark, "digests")
     (docs.select(F.col("doc_id").cast("long"), F.unhex(digest(F.col("text"))).alias("digest"),
                  F.monotonically_increasing_id().alias("row"))
          .write.parquet(f"{work}/rows"))
     rows = spark.read.schema("doc_id bigint, digest binary, row bigint").parquet(f"{work}/rows")
+    for inside in _doc_id_ranges(rows, ranges):
+        index.add(rows.where(inside), batch)
     # Combined before the shuffle, so a text with very many copies is a few rows.
     last = F.lit((1 << 63) - 1)
-    firsts = rows.groupBy("digest").agg(
-        F.min("doc_id").alias("keep_id"), F.min_by("row", F.coalesce("doc_id", last)).alias("keep_row"),
-        F.count(F.lit(1)).alias("group_size"))
-    firsts.write.parquet(f"{work}/firsts")
-    firsts = spark.read.schema("digest binary, keep_id bigint, keep_row bigint, group_size bigint").parquet(f"{work}/firsts")
-    fresh = firsts.join(index.bucketed().hint("merge"), "digest", "left_anti")
-    index.append(fresh.select("digest", "keep_id", F.lit(batch).alias("batch"), "keep_row"))
-    labels = (firsts.select("digest", "group_size").join(index.rows(), "digest")
-                    .select("digest", "group_size", "keep_id",
-                            F.when(F.col("batch") == batch, F.col("keep_row")).alias("keep_row")))
-    labels.write.parquet(f"{work}/labels")
+    groups = rows.groupBy("digest").agg(F.min_by("row", F.coalesce("doc_id", last)).alias("first_row"), F.count(F.lit(1)).alias("group_size"))
+    own = F.when(F.col("batch") == batch, F.col("first_row")).alias("keep_row")
+    groups.join(index.rows(), "digest").select("digest", "group_size", "keep_id", own).write.parquet(f"{work}/labels")
+    # Both sides are read from storage, so that a hot digest can be split.
     labels = spark.read.schema("digest binary, group_size bigint, keep_id bigint, keep_row bigint").parquet(f"{work}/labels")
     return rows.join(labels, "digest").select(
         "doc_id", "keep_id", "group_size", F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def _mark_in_order(docs: DataFrame, index: DigestIndex, batches: int) -> DataFrame:
-    """``mark_duplicates`` for doc_id ranges in ascending order, rows without a doc_id last."""
-    shares = F.array(*(F.lit(k / batches) for k in range(1, batches)))
-    cuts = docs.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] if batches > 1 else None
-    cuts = sorted(set(cuts or []))
-    column, out = F.col("doc_id"), None
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        inside = F.lit(True) if low is None else column > low
-        inside = inside & (column <= high) if high is not None else inside | column.isNull()
-        part = mark_duplicates(docs.where(inside), index)
-        out = part if out is None else out.union(part)
-    return out
-
-
-def mark_duplicates_in_order(docs: DataFrame, index: DigestIndex, batches: int = 3) -> DataFrame:
-    """Take a whole table through ``index`` as ``batches`` doc_id ranges.
-
-    The result is that of ``mark_duplicates`` for the table as one batch:
-    the smallest doc_id of each text stays, and ``group_size`` counts the
-    rows of all ranges.
-    """
-    marked = _mark_in_order(docs, index, batches)
-    sizes = marked.groupBy("text_sha256").agg(F.count(F.lit(1)).alias("group_size"))
-    return marked.drop("group_size").join(sizes, "text_sha256").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
-
-
-def drop_duplicates(docs: DataFrame, index: DigestIndex, batches: int = 1) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns, taken as ``batches`` doc_id ranges."""
-    kept = _mark_in_order(docs, index, batches).where("kept").select(
+def drop_duplicates(docs: DataFrame, index: DigestIndex, ranges: int = 1, batch: str | None = None) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns; see ``mark_duplicates``."""
+    kept = mark_duplicates(docs, index, ranges, batch).where("kept").select(
         F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
     hashed = docs.withColumn("_own", digest(F.col("text")))
     found = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")), "left_semi")

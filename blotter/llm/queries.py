@@ -105,7 +105,7 @@ def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mark every document as kept or as a copy, range by range against one digest index."""
     index = exact_dedup.DigestIndex(spark, scratch_path(spark, "digest-index"))
-    return exact_dedup.mark_duplicates_in_order(_read(spark, tables_dir), index)
+    return exact_dedup.mark_duplicates(_read(spark, tables_dir), index, ranges=3)
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,10 +38,12 @@ def test_copies_are_found_across_ranges(spark, odd_docs, scratch):
     docs = docs.union(spark.createDataFrame([(None, "no id"), (None, "no id"), (None, "")], "doc_id long, text string"))
     whole = exact_dedup.mark_duplicates(docs, exact_dedup.DigestIndex(spark, f"{scratch}/whole", buckets=4))
     index = exact_dedup.DigestIndex(spark, f"{scratch}/ranges", buckets=4)
-    found = exact_dedup.mark_duplicates_in_order(docs, index, batches=3)
+    found = exact_dedup.mark_duplicates(docs, index, ranges=3, batch="first")
     assert Counter(found.collect()) == Counter(whole.collect())
-    assert index.rows().select("batch").distinct().count() == 3
-    kept = exact_dedup.drop_duplicates(docs, exact_dedup.DigestIndex(spark, f"{scratch}/dropped", buckets=4), batches=3)
+    # The same batch again, as after a stopped run, finds its own rows; another batch finds copies.
+    assert Counter(exact_dedup.mark_duplicates(docs, index, batch="first").collect()) == Counter(whole.collect())
+    assert exact_dedup.mark_duplicates(docs, index, batch="second").where("kept").count() == 0
+    kept = exact_dedup.drop_duplicates(docs, exact_dedup.DigestIndex(spark, f"{scratch}/dropped", buckets=4), ranges=3)
     assert kept.count() == whole.where("kept").count()
 
 
