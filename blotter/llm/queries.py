@@ -99,7 +99,7 @@ def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all texts as packed token ids and read the files back."""
     path = scratch_path(spark, "tokens")
     token_files.write_tokens(_read(spark, tables_dir).select("doc_id", "text"), path, _tokenizer("word_bpe_49k.json"), end_id=1)
-    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return token_files.read_tokens(spark, path, with_ids=False).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

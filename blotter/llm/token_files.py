@@ -77,10 +77,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -
     ordered.mapInArrow(pack, PACK_SCHEMA).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (ids of all documents
-    before it), ``n_tokens``, ``ids`` (little-endian unsigned 32-bit) and
-    their ``ids_crc32``."""
+    before it), ``n_tokens``, ``ids`` (little-endian unsigned 32-bit; left
+    out unless ``with_ids``) and their ``ids_crc32``."""
     packs = spark.read.schema(PACK_SCHEMA).parquet(path)
     # One row per pack, so the running sum is over a small table.
     sizes = packs.groupBy("part").agg(F.sum("n_ids").alias("n"))
@@ -90,6 +90,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                         .withColumn("pack_start", F.sum("n_ids").over(in_part) - F.col("n_ids"))
                         .join(before_part, "part")
                         .select("part", "pack", (F.col("part_start") + F.col("pack_start")).alias("before")))
+    columns = "part int, pack int, doc_id long, inside long, n_tokens long, ids_crc32 long" + (", ids binary" if with_ids else "")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,10 +103,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(n_tokens)
                 data = memoryview(ids.astype("<u4").tobytes())
                 each = [data[4 * (e - n):4 * e] for e, n in zip(ends.tolist(), n_tokens.tolist())]
-                yield pa.RecordBatch.from_arrays([
-                    one["doc_ids"].values, pa.array(one["before"].as_py() + ends - n_tokens), pa.array(n_tokens),
-                    pa.array(each, pa.binary()), pa.array([zlib.crc32(x) for x in each], pa.int64())],
-                    ["doc_id", "start", "n_tokens", "ids", "ids_crc32"])
-
-    return packs.join(before_pack, ["part", "pack"]).mapInArrow(
-        unpack, "doc_id long, start long, n_tokens long, ids binary, ids_crc32 long")
+                found = {"part": pa.array(np.full(len(each), one["part"].as_py(), np.int32)),
+                         "pack": pa.array(np.full(len(each), one["pack"].as_py(), np.int32)),
+                         "doc_id": one["doc_ids"].values, "inside": pa.array(ends - n_tokens), "n_tokens": pa.array(n_tokens),
+                         "ids_crc32": pa.array([zlib.crc32(x) for x in each], pa.int64())}
+                yield pa.RecordBatch.from_pydict(found | ({"ids": pa.array(each, pa.binary())} if with_ids else {}))
+
+    # Documents find the start of their pack after decoding, so packs stay where they are read.
+    rows = packs.mapInArrow(unpack, columns).join(before_pack, ["part", "pack"])
+    return rows.select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", *(["ids"] if with_ids else []), "ids_crc32")
