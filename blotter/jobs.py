@@ -21,15 +21,20 @@ from blotter.operators import organize as O
 from blotter.functions.streets import fill_missing
 from blotter.operators import components as CC
 from blotter.operators import model as M
+from blotter.operators import near_repeats as NR
 from blotter.operators import quality as Q
 from blotter.operators import sketches as SK
 from blotter.operators import versions as V
+from blotter.operators.arrest_history import ArrestHistory
 from blotter.operators.versions import VersionTable
+from blotter.plans import csv_folder as CF
 from blotter.plans import marts, reports
+from blotter.plans import refresh as RF
 from blotter.plans import source_reports as SR
 from blotter.plans import storage as ST
 from blotter.session import configure, work_path
 from blotter.sources import catalog as CAT
+from blotter.sources import downloads as DL
 from blotter.sources import exports as EX
 from blotter.sources import manifest as MF
 from blotter.sources.reports import read_source, read_table, union_all
@@ -62,8 +67,13 @@ def conformed_incidents(spark: SparkSession, tables_dir: str,
     return union_all(C.conform(organized_rows(spark, tables_dir, p), p) for p in sources)
 
 
+def stored_conformed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed rows from the stored layers, brought up to date first."""
+    return ST.conformed_columns(ST.read_conformed(spark, current_layers(spark, tables_dir)))
+
+
 def staged_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.stage(conformed_incidents(spark, tables_dir))
+    return C.stage(stored_conformed(spark, tables_dir))
 
 
 def detail_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +88,9 @@ def monthly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per city and month: staged rows and victim-age statistics."""
-    return monthly_mart(spark, tables_dir)
+    """Per city and month: staged rows and victim-age statistics, in one
+    plan from the tables to the result, without stored layers."""
+    return marts.monthly_summary_mart(C.stage(conformed_incidents(spark, tables_dir)))
 
 
 @job
@@ -109,7 +120,7 @@ def counts_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def count_by_day_of_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conformed incidents per city, year, month and day of month."""
-    return reports.count_by_day_of_month(conformed_incidents(spark, tables_dir))
+    return reports.count_by_day_of_month(stored_conformed(spark, tables_dir))
 
 
 @job
@@ -121,7 +132,7 @@ def day_hour_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def busiest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 dates with the most conformed incidents per city, ties to the earlier date."""
-    return reports.busiest_days(conformed_incidents(spark, tables_dir))
+    return reports.busiest_days(stored_conformed(spark, tables_dir))
 
 
 @job
@@ -428,7 +439,7 @@ def check_unique_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULLs, sentinels, empty strings and distinct values per conformed column, city and year."""
-    return Q.column_profile(conformed_incidents(spark, tables_dir))
+    return Q.column_profile(stored_conformed(spark, tables_dir))
 
 
 @job
@@ -461,12 +472,24 @@ def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- stored layers ----------------------------------------------------------------
 
+def lasting_root(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job keeps what outlasts changes of the tables in ``tables_dir``."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, "lasting", digest, name)
+
+
+def current_layers(spark: SparkSession, tables_dir: str) -> str:
+    """The root of the stored layers that all jobs share, after taking in
+    export files that are new, changed or gone."""
+    root = lasting_root(spark, tables_dir, "layers")
+    RF.refresh_layers(spark, root, [(p, read_source(spark, tables_dir, p)) for p in P.ALL_SOURCES])
+    return root
+
+
 def layer_root(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where a job keeps its stored layers for the tables in ``tables_dir``:
-    under the shared checkpoint folder, keyed by the input folder and the
-    state of its report files.  Runs over different inputs never mix, and
-    when a file changes the layers are built anew in a folder of their own,
-    with no row or month left over from before."""
+    """Where a job that starts afresh keeps its layers: keyed by the input
+    folder and the state of its report files, so runs over different inputs
+    never mix and no row or month is left over from before."""
     digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     version = ST.input_version(spark, [f"{tables_dir}/{p.table}.parquet" for p in P.ALL_SOURCES])
     return work_path(spark, "layers", digest, version, name)
@@ -476,26 +499,11 @@ def build_organized(spark: SparkSession, tables_dir: str, root: str,
                     sources=P.ALL_SOURCES) -> None:
     for p in sources:
         ST.write_organized(read_source(spark, tables_dir, p), p, root)
-        ST.mark_built(spark, root, f"organized-{p.key}")
 
 
 def build_conformed(spark: SparkSession, root: str, sources=P.CONFORMED_SOURCES) -> None:
     for p in sources:
         ST.write_conformed(ST.read_organized(spark, root, p), p, root)
-        ST.mark_built(spark, root, f"conformed-{p.key}")
-
-
-def ensure_layers(spark: SparkSession, tables_dir: str, root: str,
-                  organized_sources=P.ALL_SOURCES, conformed: bool = True) -> None:
-    """Build the stored organized (and conformed) layers under ``root``
-    for the sources whose build has not been finished.  ``root`` belongs to
-    the input files as they are now (see ``layer_root``), so a finished
-    build is never out of date."""
-    build_organized(spark, tables_dir, root,
-                    [p for p in organized_sources if not ST.is_built(spark, root, f"organized-{p.key}")])
-    if conformed:
-        build_conformed(spark, root, [p for p in P.CONFORMED_SOURCES
-                                      if not ST.is_built(spark, root, f"conformed-{p.key}")])
 
 
 def stored_staged(spark: SparkSession, root: str) -> DataFrame:
@@ -514,8 +522,7 @@ def organize_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     month, rejects quarantined) and report its rows per partition."""
     root = layer_root(spark, tables_dir, "shared")
     build_organized(spark, tables_dir, root)
-    return (spark.read.parquet(f"{root}/organized")
-                 .groupBy("source", "yr", "mon").agg(F.count(F.lit(1)).alias("rows")))
+    return ST.organized_counts(spark, root)
 
 
 @job
@@ -530,20 +537,15 @@ def organize_sf_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def conform_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write organized then conformed layers; return the conformed rows."""
-    root = layer_root(spark, tables_dir, "shared")
-    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
-    build_conformed(spark, root)
-    return ST.conformed_columns(ST.read_conformed(spark, root))
+    """The conformed layer, with the months of new or changed exports rewritten."""
+    return stored_conformed(spark, tables_dir)
 
 
 @job
 def stage_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish staged views (one per city) over the stored conformed
-    layer, building it first if it does not exist."""
-    root = layer_root(spark, tables_dir, "shared")
-    ensure_layers(spark, tables_dir, root, P.CONFORMED_SOURCES)
-    return C.select_staged(stored_staged(spark, root))
+    layer."""
+    return C.select_staged(stored_staged(spark, current_layers(spark, tables_dir)))
 
 
 @job
@@ -562,12 +564,64 @@ def monthly_summary_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "monthly_summary_mart")
 
 
+@job
+def preview_detail(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The first ``n`` rows of the Chicago detail mart in a total order."""
+    order = ("time_stamp", "id", "street", "area", "type", "description", "arrest_status")
+    return marts.preview(detail_mart(spark, tables_dir), order, n)
+
+
+@job
+def conform_with_extra_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conformed rows with place, coordinates, domestic flag, weapon and
+    victim, stored by city, year and month like the nine columns alone."""
+    layers, root = current_layers(spark, tables_dir), layer_root(spark, tables_dir, "extra")
+    rows = union_all(C.conform(ST.read_organized(spark, layers, p), p, extra=True) for p in P.CONFORMED_SOURCES)
+    ST.write_partitioned(C.with_period(rows), f"{root}/conformed", ST.CONFORMED_PARTITIONS)
+    return spark.read.schema(C.with_period(rows).schema).parquet(f"{root}/conformed").select(*rows.columns)
+
+
+@job
+def refresh_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Take new, changed and withdrawn export files into the stored layers
+    and report each month's rows before and after."""
+    tables = [(p, read_source(spark, tables_dir, p)) for p in P.ALL_SOURCES]
+    return RF.refresh_with_changes(spark, lasting_root(spark, tables_dir, "layers"), tables)
+
+
+@job
+def csv_folder_to_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of CSV exports in any declared layout to the monthly summary
+    of every city."""
+    return CF.build_from_csv(spark, folder, lasting_root(spark, folder, "csv"))
+
+
+@job
+def late_row_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows per city and month that only later exports delivered."""
+    root = current_layers(spark, tables_dir)
+    return union_all(SR.late_row_impact(ST.read_organized(spark, root, p), p) for p in P.CONFORMED_SOURCES)
+
+
+@job
+def near_repeat_offenses(spark: SparkSession, tables_dir: str, feet: float = 1000, days: int = 14) -> DataFrame:
+    """How often a Chicago offense follows another of its type nearby, per type and year."""
+    return NR.near_repeats(organized_rows(spark, tables_dir, P.CHICAGO), feet, days)
+
+
+@job
+def keep_arrest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the Chicago exports to the persistent arrest history and return its periods."""
+    history = ArrestHistory(spark, f"{lasting_root(spark, tables_dir, 'arrest-history')}/versions")
+    history.add(read_source(spark, tables_dir, P.CHICAGO))
+    return history.periods()
+
+
 @job
 def read_period(spark: SparkSession, tables_dir: str, city: str = "Chicago", year: int = 2015,
                 month: int | None = 6, day: int | None = None) -> DataFrame:
     """Conformed rows of one city in a year (and month, and day)."""
-    root = layer_root(spark, tables_dir, "shared")
-    ensure_layers(spark, tables_dir, root, P.CONFORMED_SOURCES)
+    root = current_layers(spark, tables_dir)
     return ST.conformed_columns(ST.read_conformed(spark, root, city, year, month, day))
 
 
@@ -576,17 +630,15 @@ def backfill_periods(spark: SparkSession, tables_dir: str,
                      cities=("Chicago", "Los Angeles", "Austin"),
                      first: str = "2015-01", last: str = "2016-12") -> DataFrame:
     """Rebuild a range of conformed months from the organized layer."""
-    root = layer_root(spark, tables_dir, "backfill")
-    build_organized(spark, tables_dir, root, P.CONFORMED_SOURCES)
+    root = current_layers(spark, tables_dir)
     return ST.backfill_periods(spark, root, cities, first, last)
 
 
 @job
 def available_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Organized city-months and whether the stored conformed data holds
-    them yet (layers built first only where missing)."""
-    root = layer_root(spark, tables_dir, "shared")
-    ensure_layers(spark, tables_dir, root, P.ALL_SOURCES)
+    them."""
+    root = current_layers(spark, tables_dir)
     return ST.available_periods(spark, root)
 
 
@@ -602,36 +654,32 @@ def resume_conform_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
 @job
 def publish_yearly_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """External and month-partitioned tables per city and year over the
-    stored conformed layer (built first only if missing)."""
-    root = layer_root(spark, tables_dir, "shared")
-    ensure_layers(spark, tables_dir, root, P.CONFORMED_SOURCES)
+    stored conformed layer."""
+    root = current_layers(spark, tables_dir)
     return ST.publish_yearly_tables(spark, root)
 
 
 @job
 def refresh_marts_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Organize, conform, stage and build both marts, each layer stored in
-    its own location; declared tests run at the end.  Returns rows per
+    """Bring the organized and conformed layers up to date, stage them and
+    replace both marts; declared tests run at the end.  Returns rows per
     layer."""
-    root = layer_root(spark, tables_dir, "refresh")
-    build_organized(spark, tables_dir, root)
-    build_conformed(spark, root)
+    root = current_layers(spark, tables_dir)
     staged = stored_staged(spark, root)
     detail = ST.materialize(marts.incident_detail_mart(staged), f"{root}/marts/incident_detail",
                             "incident_detail_mart")
-    monthly = ST.materialize(marts.monthly_summary_mart(staged), f"{root}/marts/monthly_summary",
+    monthly = ST.materialize(RF.read_monthly_mart(spark, root), f"{root}/marts/monthly_summary",
                              "monthly_summary_mart")
     failures = Q.declared_test_failures(staged, monthly)
     failures.write.mode("overwrite").parquet(f"{root}/tests")
+    organized = ST.organized_counts(spark, root).agg(F.lit("organized").alias("layer"), F.sum("rows").alias("rows"))
     layers = [
-        spark.read.parquet(f"{root}/organized").where(F.col("source").isin(
-            [p.key for p in P.ALL_SOURCES])).select(F.lit("organized").alias("layer")),
         ST.read_conformed(spark, root).select(F.lit("conformed").alias("layer")),
         staged.select(F.lit("staged").alias("layer")),
         detail.select(F.lit("detail").alias("layer")),
         monthly.select(F.lit("monthly").alias("layer")),
     ]
-    return union_all(layers).groupBy("layer").agg(F.count(F.lit(1)).alias("rows"))
+    return organized.union(union_all(layers).groupBy("layer").agg(F.count(F.lit(1)).alias("rows")))
 
 
 @job
@@ -718,6 +766,23 @@ def extract_catalog_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return CAT.extract_links(read_table(spark, tables_dir, "catalog_pages"))
 
 
+@job
+def diff_manifest_with_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets that are new, gone, the same or changed in the stored catalog pages."""
+    return DL.diff_with_catalog(read_table(spark, tables_dir, "portal_manifest"), read_table(spark, tables_dir, "catalog_pages"))
+
+
+@job
+def audit_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every dataset of the manifest arrived whole; what to download
+    again is written beside, with its address."""
+    manifest = read_table(spark, tables_dir, "portal_manifest")
+    audited = DL.audit(manifest, _lines(spark, tables_dir))
+    again = f"{layer_root(spark, tables_dir, 'downloads')}/again"
+    DL.to_download_again(audited, manifest).write.mode("overwrite").parquet(again)
+    return audited
+
+
 # -- versions, case links, sketches and the arrest model ----------------------------
 
 @job
@@ -730,7 +795,7 @@ def upsert_latest_report_versions(spark: SparkSession, tables_dir: str) -> DataF
     one at a time in any order gives, with one pass over the data instead of
     one full-table rewrite per file.  The stream version merges per
     micro-batch into the same kind of table."""
-    root = layer_root(spark, tables_dir, "versions")
+    root = lasting_root(spark, tables_dir, "versions")
     table = VersionTable(spark, f"{root}/table")
     final = table.merge(read_source(spark, tables_dir, P.CHICAGO))
     if final is None:

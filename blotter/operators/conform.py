@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.organize import PARTITION_COLUMNS
-from blotter.profiles import (CONFORMED_COLUMNS, CONFORMED_SOURCES,
+from blotter.profiles import (CONFORMED_COLUMNS, CONFORMED_SOURCES, EXTRA_COLUMNS,
                               LINEAGE_COLUMN, STAGED_COLUMNS, SourceProfile)
 
 
@@ -63,10 +63,18 @@ def conformed_projection(profile: SourceProfile) -> list[Column]:
     ]
 
 
-def conform(organized_rows: DataFrame, profile: SourceProfile) -> DataFrame:
-    """Distinct organized rows of one source in the conformed schema."""
+def extra_projection(profile: SourceProfile) -> list[Column]:
+    """The extra columns, NULL where the source has none."""
+    return [(F.col(profile.extra[name]) if name in profile.extra else F.lit(None)).cast(kind).alias(name)
+            for name, kind in EXTRA_COLUMNS.items()]
+
+
+def conform(organized_rows: DataFrame, profile: SourceProfile, extra: bool = False) -> DataFrame:
+    """Distinct organized rows of one source in the conformed schema; with
+    ``extra``, place, coordinates, domestic flag, weapon and victim follow."""
     _require_mapping(profile)
-    return distinct_reports(organized_rows).select(*conformed_projection(profile))
+    columns = conformed_projection(profile) + (extra_projection(profile) if extra else [])
+    return distinct_reports(organized_rows).select(*columns)
 
 
 def with_period(conformed: DataFrame) -> DataFrame:

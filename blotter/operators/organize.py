@@ -30,6 +30,18 @@ def with_event_time(raw: DataFrame, profile: SourceProfile) -> DataFrame:
     return raw.select("*", F.inline(F.array(parsed)))
 
 
+def organized_or_rejected(raw: DataFrame, profile: SourceProfile) -> DataFrame:
+    """All rows with date text, in one pass: raw columns, the date text
+    replaced by ``timestamp``, plus ``source``, ``yr`` and ``mon``.  Text that
+    is not a valid date stays in ``rejected_date``, without a period."""
+    text = F.col(profile.date_column)
+    return (with_event_time(raw, profile).where(text.isNotNull())
+            .withColumn("rejected_date", F.when(F.col("timestamp").isNull(), text)).drop(profile.date_column)
+            .withColumn("source", F.lit(profile.key))
+            .withColumn("yr", F.year("timestamp"))
+            .withColumn("mon", F.month("timestamp")))
+
+
 def organized(raw: DataFrame, profile: SourceProfile) -> DataFrame:
     """Kept rows: all raw columns, the date text replaced by ``timestamp``,
     plus ``source``, ``yr`` and ``mon``."""

@@ -406,3 +406,20 @@ FROM (SELECT go_district, CAST(year(ts) AS INTEGER) AS yr,
              date_diff('day', CAST(ts AS DATE), CAST({day_month_year('clearance_date')} AS DATE)) AS d
       FROM (SELECT DISTINCT * EXCLUDE (source_file) FROM austin_org))
 GROUP BY ALL"""
+
+
+def late_row_impact(organized: DataFrame, profile: SourceProfile) -> DataFrame:
+    """Per month, staged rows and those that came only in exports of later
+    years than their own.  Repeats of a row keep the earliest year of their
+    files through the aggregate that removes them; a file's year is the first
+    four-digit number in its name, and a file without one is never late."""
+    name = F.substring_index(LINEAGE_COLUMN, "/", -1)
+    year = F.regexp_extract(name, r"(?<![0-9])([0-9]{4})(?![0-9])", 1).try_cast("int")
+    content = [c for c in organized.columns if c not in (LINEAGE_COLUMN, "source", "yr", "mon")]
+    rows = organized.groupBy(*content).agg(F.min(F.coalesce(year, F.lit(0))).alias("first_export"))
+    low, high = profile.staged_years
+    late = F.count_if(F.col("first_export") > F.year("timestamp"))
+    return (rows.where(F.year("timestamp").between(low, high))
+                .groupBy(F.lit(profile.city).alias("city"), month_start(F.col("timestamp")).alias("month"))
+                .agg(F.count(F.lit(1)).alias("records"), late.alias("late_records"))
+                .withColumn("late_share", F.col("late_records") / F.col("records")))

@@ -4,13 +4,14 @@ marts.
 
 Layout under a layer root (a folder in shared storage)::
 
-    organized/source=<key>/yr=<YYYY>/mon=<M>/     all raw columns + timestamp
-    quarantine/source=<key>/                      rejected date text
+    organized/source=<key>/yr=<YYYY>/mon=<M>/     all raw columns + timestamp; invalid
+                                                  dates have neither year nor month
+    organized/.../export=<state>/                 the same by export file (lasting layers)
+    exports/                                      which export files the layers hold
     conformed/city=<City>/yr=<YYYY>/mon=<M>/      the nine conformed columns
-    built/<part>/                                 notes of finished builds
     ledger/                                       completed conform periods
-    yearly/table_key=<city>_<YYYY>/month=<ts>/    partitioned yearly copies
-    marts/<name>/                                 materialized marts
+    monthly/city=<City>/yr=<YYYY>/                the monthly mart of lasting layers
+    marts/<name>/<id>/                            materialized marts, the latest in use
 
 Every write is a dynamic partition overwrite, so rerunning a job replaces
 exactly the periods it produces and leaves the rest byte-for-byte alone.
@@ -34,9 +35,10 @@ from blotter.operators import conform as C
 from blotter.operators import organize as O
 
 CONFORMED_PARTITIONS = ("city", "yr", "mon")
+CONFORMED_LAYER_DDL = P.CONFORMED_DDL + ", yr int, mon int"
 
 
-def _write_partitioned(df: DataFrame, path: str, partitions: Iterable[str],
+def write_partitioned(df: DataFrame, path: str, partitions: Iterable[str],
                        max_records_per_file: int | None = None) -> None:
     parts = list(partitions)
     writer = (df.hint("rebalance", *parts)
@@ -69,36 +71,56 @@ def input_version(spark: SparkSession, paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()[:16]
 
 
-def mark_built(spark: SparkSession, root: str, name: str) -> None:
-    """Note that a part of the layers under ``root`` has been written to its end."""
-    spark.range(0).write.mode("overwrite").parquet(f"{root}/built/{name}")
+# -- organized ------------------------------------------------------------------
 
+def noted_exports(spark: SparkSession, root: str, note: str) -> set[tuple[str, str]]:
+    """``(source, export)`` of the export files under a note; one entry per file."""
+    path = f"{root}/exports/{note}"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        return set()
+    return {tuple(r) for r in spark.read.schema("source string, export string").parquet(path).collect()}
 
-def is_built(spark: SparkSession, root: str, name: str) -> bool:
-    return exists(spark, f"{root}/built/{name}/_SUCCESS")
 
+def write_organized(raw: DataFrame, profile: P.SourceProfile, root: str, exports: DataFrame | None = None) -> None:
+    """One scan and one partitioned write of a source: kept rows by period,
+    and rows with invalid date text in a partition without one.  ``exports``
+    (``source_file, export``; one row per file) gives each file its own part."""
+    rows, parts = O.organized_or_rejected(raw, profile), O.PARTITION_COLUMNS
+    if exports is not None:
+        rows, parts = rows.join(F.broadcast(exports), "source_file"), (*parts, "export")
+    write_partitioned(rows, f"{root}/organized", parts)
+
+
+def organized_parts(spark: SparkSession, root: str, profile: P.SourceProfile) -> DataFrame:
+    """Organized rows of one source with all partition columns, those of
+    earlier states of export files too."""
+    base = f"{root}/organized"
+    return spark.read.option("basePath", base).parquet(f"{base}/source={profile.key}").where("yr is not null")
 
-# -- organized ------------------------------------------------------------------
 
-def write_organized(raw: DataFrame, profile: P.SourceProfile, root: str) -> None:
-    """One scan and one partitioned write of the kept rows of a source,
-    plus the quarantine of rejected date text (a second pass that reads
-    only the lineage and date columns)."""
-    _write_partitioned(O.organized(raw, profile), f"{root}/organized", O.PARTITION_COLUMNS)
-    (O.rejected(raw, profile).drop("source")
-       .write.mode("overwrite").parquet(f"{root}/quarantine/source={profile.key}"))
+def _current(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Without the parts of export files that have changed or gone."""
+    if "export" not in rows.columns:
+        return rows
+    return rows.where(F.col("export").isin([e for _, e in noted_exports(spark, root, "current")])).drop("export")
 
 
 def read_organized(spark: SparkSession, root: str, profile: P.SourceProfile) -> DataFrame:
     """Organized rows of one source, with ``source``, ``yr`` and ``mon``
     taken from the partition path (so period filters prune directories)."""
-    base = f"{root}/organized"
-    return (spark.read.option("basePath", base)
-                 .parquet(f"{base}/source={profile.key}"))
+    return _current(spark, root, organized_parts(spark, root, profile)).drop("rejected_date")
+
+
+def organized_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Organized rows per source, year and month, from file footers alone."""
+    rows = _current(spark, root, spark.read.parquet(f"{root}/organized").where("yr is not null"))
+    return rows.groupBy("source", "yr", "mon").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine")
+    """``source, source_file, text`` of the rows whose date text is invalid."""
+    rows = _current(spark, root, spark.read.parquet(f"{root}/organized").where("yr is null"))
+    return rows.select("source", "source_file", F.col("rejected_date").alias("text"))
 
 
 # -- conformed ------------------------------------------------------------------
@@ -110,7 +132,7 @@ def conformed_for_write(organized_rows: DataFrame, profile: P.SourceProfile) ->
 def write_conformed(organized_rows: DataFrame, profile: P.SourceProfile, root: str) -> None:
     """Conform a source's organized rows and overwrite the periods they
     cover."""
-    _write_partitioned(conformed_for_write(organized_rows, profile),
+    write_partitioned(conformed_for_write(organized_rows, profile),
                        f"{root}/conformed", CONFORMED_PARTITIONS)
 
 
@@ -120,7 +142,10 @@ def read_conformed(spark: SparkSession, root: str, city: str | None = None,
     """Conformed rows, optionally of one city and period.  The city, year
     and month filters are on partition columns, so only matching
     directories are listed and read."""
-    df = spark.read.parquet(f"{root}/conformed")
+    if exists(spark, f"{root}/conformed"):
+        df = spark.read.schema(CONFORMED_LAYER_DDL).parquet(f"{root}/conformed")
+    else:
+        df = spark.createDataFrame([], CONFORMED_LAYER_DDL)
     if city is not None:
         df = df.where(F.col("city") == city)
     if year is not None:
@@ -149,6 +174,14 @@ def _month_range(first: str, last: str) -> list[tuple[int, int]]:
     return out
 
 
+def clear_months(spark: SparkSession, root: str, months: Iterable[tuple[str, int, int]]) -> None:
+    """Overwrite conformed ``(city, year, month)`` with empty results: a
+    partitioned write never touches a month that it has no rows for."""
+    empty = spark.createDataFrame([], P.CONFORMED_DDL).drop("city")
+    for city, year, month in months:
+        empty.write.mode("overwrite").parquet(f"{root}/conformed/city={city}/yr={year}/mon={month}")
+
+
 def backfill_periods(spark: SparkSession, root: str, cities: Iterable[str],
                      first: str, last: str) -> DataFrame:
     """Rebuild conformed months ``first``..``last`` (``yyyy-MM``, inclusive)
@@ -167,7 +200,7 @@ def backfill_periods(spark: SparkSession, root: str, cities: Iterable[str],
     rebuilt = frames[0]
     for f in frames[1:]:
         rebuilt = rebuilt.unionByName(f)
-    _write_partitioned(rebuilt, f"{root}/conformed", CONFORMED_PARTITIONS)
+    write_partitioned(rebuilt, f"{root}/conformed", CONFORMED_PARTITIONS)
 
     wanted = spark.createDataFrame(
         [(p.city, y, m) for p in profs for (y, m) in months], "city string, yr int, mon int")
@@ -184,10 +217,7 @@ def backfill_periods(spark: SparkSession, root: str, cities: Iterable[str],
                   .select("city", "yr", "mon").collect())
     # ``stale`` lists months that became empty: at most cities x months in
     # range, a bounded list of partition keys (never rows).
-    empty = spark.createDataFrame([], P.CONFORMED_DDL).drop("city")
-    for row in stale:
-        (empty.write.mode("overwrite")
-              .parquet(f"{root}/conformed/city={row['city']}/yr={row['yr']}/mon={row['mon']}"))
+    clear_months(spark, root, stale)
     final = (read_conformed(spark, root).where(F.col("city").isin([p.city for p in profs]))
              .where(in_range).groupBy("city", "yr", "mon").agg(F.count(F.lit(1)).alias("rows")))
     return (wanted.join(final, ["city", "yr", "mon"], "left")
@@ -198,14 +228,9 @@ def backfill_periods(spark: SparkSession, root: str, cities: Iterable[str],
 def available_periods(spark: SparkSession, root: str) -> DataFrame:
     """City-months with organized input, flagged when the conformed data
     already holds rows for them.  Reads only partition columns."""
-    organized = (spark.read.parquet(f"{root}/organized")
-                      .select("source", "yr", "mon").distinct())
+    organized = organized_counts(spark, root).drop("rows")
     city_of = F.create_map(*[x for p in P.ALL_SOURCES for x in (F.lit(p.key), F.lit(p.city))])
-    if exists(spark, f"{root}/conformed"):
-        conformed = (spark.read.parquet(f"{root}/conformed").select("city", "yr", "mon").distinct()
-                          .withColumn("conformed", F.lit(True)))
-    else:
-        conformed = spark.createDataFrame([], "city string, yr int, mon int, conformed boolean")
+    conformed = read_conformed(spark, root).select("city", "yr", "mon").distinct().withColumn("conformed", F.lit(True))
     return (organized.withColumn("city", city_of[F.col("source")])
                      .join(conformed, ["city", "yr", "mon"], "left")
                      .select("source", "yr", "mon",
@@ -252,7 +277,7 @@ def resume_conform(spark: SparkSession, root: str, sources=P.CONFORMED_SOURCES,
             months = months.join(done.where((F.col("city") == p.city) & F.col("yr").isin(chunk))
                                      .select("yr", "mon"), ["yr", "mon"], "left_anti")
             out = conformed_for_write(months, p)
-            _write_partitioned(out, f"{root}/conformed", CONFORMED_PARTITIONS)
+            write_partitioned(out, f"{root}/conformed", CONFORMED_PARTITIONS)
             (months.select(F.lit(p.city).alias("city"), "yr", "mon").distinct()
                    .withColumn("batch", F.lit(uuid.uuid4().hex))
                    .write.mode("append").parquet(f"{root}/ledger"))
@@ -268,47 +293,57 @@ def partition_month():
 
 # -- tables ----------------------------------------------------------------------
 
-def materialize(df: DataFrame, path: str, table_name: str | None = None) -> DataFrame:
-    """Replace the data at ``path`` (and the catalog table over it, when
-    named) with ``df``; returns the stored rows."""
-    spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if table_name:
+def materialize(df: DataFrame, path: str, table_name: str) -> DataFrame:
+    """Replace a catalog table with ``df``; returns its rows.
+
+    The data is written to a new folder under ``path``, and only then is the
+    table pointed to it, so a write that fails leaves the old rows readable.
+    Earlier folders are left to operations."""
+    spark, folder = df.sparkSession, f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(table_name) and spark.table(table_name).schema == spark.read.parquet(folder).schema:
+        spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table_name)
+    else:
         spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-        writer.saveAsTable(table_name)
-        return spark.table(table_name)
-    writer.save()
-    return spark.read.parquet(path)
+        spark.catalog.createTable(table_name, path=folder, source="parquet")
+    return spark.table(table_name)
+
+
+def replace_managed_table(df: DataFrame, name: str, months: list) -> None:
+    """Make a managed table, partitioned by ``month``, hold ``df``, whose
+    months are given.  A table that exists is overwritten month by month when
+    the write commits, so its old rows stay readable if the write fails."""
+    spark, rows = df.sparkSession, df.hint("rebalance", "month")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        for (month,) in spark.table(name).select("month").distinct().collect():
+            if month not in months:
+                spark.sql(f"ALTER TABLE {name} DROP PARTITION (month = TIMESTAMP_NTZ '{month}')")
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    rows.write.partitionBy("month").saveAsTable(name, format="parquet")
 
 
 def publish_yearly_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register every city-year of conformed data as ``<city>_<year>_ext``
     (an external table over that year's files, dropped and recreated so it
-    sees every month partition) and ``<city>_<year>_part`` (a copy
-    partitioned by month, replaced entirely).  The copies of all years are
-    written by one job; years with no data get no tables.  Returns one row
-    per table with its row count."""
+    sees every month partition) and ``<city>_<year>_part`` (a managed copy
+    partitioned by month).  Years with no data get no tables.  Returns one
+    row per table with its row count."""
     conformed = read_conformed(spark, root)
-    key = F.concat(F.lower(F.regexp_replace("city", " ", "_")), F.lit("_"), F.col("yr").cast("string"))
-    copy = (conformed.withColumn("table_key", key)
-                     .withColumn("month", partition_month()))
     # Only city-year keys reach the Spark driver: one row per table, not rows.
-    keys = copy.select("table_key", "city", "yr").distinct().collect()
-    yearly = f"{root}/yearly"
-    (copy.select(*P.CONFORMED_COLUMNS, "table_key", "month")
-         .hint("rebalance", "table_key", "month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("table_key", "month").parquet(yearly))
+    keys = (conformed.groupBy("city", "yr").agg(F.collect_set(partition_month()).alias("months"))
+                     .orderBy("city", "yr").collect())
     frames = []
-    for row in sorted(keys, key=lambda r: r["table_key"]):
-        tk, city, yr = row["table_key"], row["city"], row["yr"]
-        ext, part = f"{tk}_ext", f"{tk}_part"
+    for city, yr, months in keys:
+        key = f"{city.lower().replace(' ', '_')}_{yr}"
+        ext, part = f"{key}_ext", f"{key}_part"
         spark.sql(f"DROP TABLE IF EXISTS {ext}")
         spark.catalog.createTable(ext, path=f"{root}/conformed/city={city}/yr={yr}", source="parquet")
         spark.catalog.recoverPartitions(ext)
-        spark.sql(f"DROP TABLE IF EXISTS {part}")
-        spark.catalog.createTable(part, path=f"{yearly}/table_key={tk}", source="parquet")
-        spark.catalog.recoverPartitions(part)
+        year = conformed.where((F.col("city") == city) & (F.col("yr") == yr))
+        replace_managed_table(year.select(*P.CONFORMED_COLUMNS, partition_month().alias("month")), part, months)
         for name, kind in ((ext, "ext"), (part, "part")):
             frames.append(spark.table(name).select(
                 F.lit(name).alias("table_name"), F.lit(kind).alias("kind"),

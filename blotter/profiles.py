@@ -31,6 +31,9 @@ CONFORMED_COLUMNS = ("id", "timestamp", "city", "street", "type",
 CONFORMED_DDL = ("id string, timestamp timestamp_ntz, city string, street string, "
                  "type string, description string, status string, area string, "
                  "victim_age int")
+# Columns that conformed rows can carry besides, each as the raw row has it.
+EXTRA_COLUMNS = {"location": "string", "latitude": "float", "longitude": "float", "domestic": "boolean",
+                 "weapon": "string", "victim_sex": "string", "victim_descent": "string"}
 STAGED_COLUMNS = ("id", "time_stamp", "city", "street", "type", "description",
                   "status", "area", "victim_age")
 
@@ -51,6 +54,7 @@ class SourceProfile:
     staged_years: tuple[int, int] | None = None   # inclusive range staged
     mapping: Mapping[str, Callable[[], Column]] | None = None
     id_column: str | None = None   # raw report id column
+    extra: Mapping[str, str] = field(default_factory=dict)  # extra conformed columns by raw column
     layouts: tuple[str, ...] = field(default_factory=tuple)
 
     def event_time(self) -> Column:
@@ -100,13 +104,16 @@ CHICAGO = SourceProfile(
     key="chicago", city="Chicago", table="chicago_reports",
     date_column="date", date_pattern=dates.CHICAGO_DATE_PATTERN,
     staged_years=(2001, 2021), mapping=_chicago_mapping(), id_column="id",
-    layouts=("chicago_18", "chicago_19", "chicago_22"))
+    layouts=("chicago_18", "chicago_19", "chicago_22"),
+    extra={"location": "location_description", "latitude": "latitude", "longitude": "longitude", "domestic": "domestic"})
 
 LOS_ANGELES = SourceProfile(
     key="los_angeles", city="Los Angeles", table="la_reports",
     date_column="date_occ", date_pattern=dates.LOS_ANGELES_DATE_PATTERN,
     staged_years=(2010, 2021), mapping=_los_angeles_mapping(), id_column="dr_no",
-    layouts=("los_angeles_28",))
+    layouts=("los_angeles_28",),
+    extra={"location": "premis_desc", "latitude": "lat", "longitude": "lon", "weapon": "weapon_desc",
+           "victim_sex": "vict_sex", "victim_descent": "vict_descent"})
 
 AUSTIN = SourceProfile(
     key="austin", city="Austin", table="austin_reports",

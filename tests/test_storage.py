@@ -94,16 +94,17 @@ def test_yearly_tables(spark, layers):
     for (city, yr), n in per_year.items():
         key = f"{city.lower().replace(' ', '_')}_{yr}"
         assert out[f"{key}_ext"]["rows"] == n and out[f"{key}_part"]["rows"] == n
+        assert spark.catalog.getTable(f"{key}_part").tableType == "MANAGED"
 
 
 def test_refresh_twice_changes_nothing(spark, data_root):
     tables = f"{data_root}/sf0.001"
     first = {r["layer"]: r["rows"] for r in jobs.refresh_marts_end_to_end(spark, tables).collect()}
-    root = jobs.layer_root(spark, tables, "refresh")
-    monthly_1 = spark.read.parquet(f"{root}/marts/monthly_summary").toPandas()
+    root = jobs.current_layers(spark, tables)
+    monthly_1 = spark.table("monthly_summary_mart").toPandas()
     conformed_1 = ST.conformed_columns(ST.read_conformed(spark, root)).toPandas()
     second = {r["layer"]: r["rows"] for r in jobs.refresh_marts_end_to_end(spark, tables).collect()}
     assert first == second
-    assert_same_rows(spark.read.parquet(f"{root}/marts/monthly_summary"), monthly_1)
+    assert_same_rows(spark.table("monthly_summary_mart"), monthly_1)
     assert_same_rows(ST.conformed_columns(ST.read_conformed(spark, root)), conformed_1)
     assert first["detail"] == jobs.staged_incidents(spark, tables).where("city = 'Chicago'").count()
