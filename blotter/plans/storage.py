@@ -34,19 +34,27 @@ from blotter import profiles as P
 from blotter.operators import conform as C
 from blotter.operators import organize as O
 
+LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 CONFORMED_PARTITIONS = ("city", "yr", "mon")
 CONFORMED_LAYER_DDL = P.CONFORMED_DDL + ", yr int, mon int"
 
 
 def write_partitioned(df: DataFrame, path: str, partitions: Iterable[str],
-                       max_records_per_file: int | None = None) -> None:
-    parts = list(partitions)
+                      max_records_per_file: int | None = None) -> None:
+    """Overwrite the partitions that ``df`` has rows for."""
+    parts, conf = list(partitions), df.sparkSession.conf
     writer = (df.hint("rebalance", *parts)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic"))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.partitionBy(*parts).parquet(path)
+    # Small inputs have many small periods; their files are written by all cores, not one.
+    least = conf.get(LEAST_TASK_SIZE)
+    conf.set(LEAST_TASK_SIZE, "16k")
+    try:
+        writer.partitionBy(*parts).parquet(path)
+    finally:
+        conf.set(LEAST_TASK_SIZE, least)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
