@@ -26,6 +26,8 @@ from blotter.llm.word_hashes import hash_words
 PAIRS = 1024
 FEATURES = PAIRS + 2  # byte pairs, repeated words, and words per byte
 FOLDS = 5
+#: Text that is measured at once; that takes about 100 times as much memory.
+SLICE_BYTES = 1_000_000
 #: A text with this score or more counts as good.
 GOOD_FROM = 0.3
 
@@ -99,7 +101,7 @@ def _sampled(rows: DataFrame, most: int) -> np.ndarray:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=SLICE_BYTES):
                 yield pa.RecordBatch.from_pydict({"row": pa.array([r.tobytes() for r in features(part["text"])], pa.binary())})
 
     found = [np.frombuffer(r.row, np.float32) for r in chosen.mapInArrow(measure, "row binary").toLocalIterator()]
@@ -127,7 +129,7 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most_bytes=SLICE_BYTES):
                 scores = pa.array(model.scores(features(part["text"])).astype(np.float64))
                 yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, "score"])
 
