@@ -25,7 +25,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each text."""
-    return exact_dedup.drop_duplicates(docs, exact_dedup.DigestIndex(spark, scratch_path(spark, "digest-index")), batches=3)
+    return exact_dedup.drop_duplicates(docs, exact_dedup.DigestIndex(spark, scratch_path(spark, "digest-index")), ranges=3)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
