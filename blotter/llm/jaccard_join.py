@@ -37,6 +37,8 @@ SHARE, PART = 75, 100
 #: Eighths of all shingles that the first look takes.
 FIRST_LOOK = 3
 BLOCK = 1000
+#: Text that is hashed at once; that takes about 50 times as much memory.
+SLICE_BYTES = 1_000_000
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -64,7 +66,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, most_bytes=SLICE_BYTES):
             sets = shingle_sets(part["text"])
             keys = np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), _signed(keys)],
@@ -73,7 +75,7 @@ def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, most_bytes=SLICE_BYTES):
             some = [s[s % np.uint64(8) < FIRST_LOOK] for s in shingle_sets(part["text"])]
             ids = np.repeat(part["doc_id"].to_numpy(), [len(s) for s in some])
             yield pa.RecordBatch.from_arrays([pa.array(ids), _signed(np.concatenate(some))], ["doc_id", "shingle"])
@@ -81,7 +83,7 @@ def _first_look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, most_bytes=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(shingle_sets(part["text"]))], ["doc_id", "shingles"])
 
 
