@@ -17,8 +17,15 @@ from blotter.llm import byte_bpe, decontamination, exact_dedup, jaccard_join, qu
 from blotter.session import scratch_path
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Send texts to Python by the thousand; ten thousand long ones take much
+    of an executor's memory on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that the quality model rejects."""
+    _small_batches(spark)
     model = quality.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return quality.score_texts(docs, model).where(F.col("score") >= quality.GOOD_FROM).select(docs.columns)
 
@@ -30,6 +37,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the smallest doc_id of each component of near copies."""
+    _small_batches(spark)
     return jaccard_join.keep_one_of_each(docs)
 
 
@@ -40,6 +48,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids, and whether they decode to the text again."""
+    _small_batches(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     decoded = byte_bpe.decode_tokens(byte_bpe.encode_texts(docs, ranks), ranks)
     same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
