@@ -102,10 +102,12 @@ def mark_duplicates(docs: DataFrame, index: DigestIndex, ranges: int = 1, batch:
 
 def drop_duplicates(docs: DataFrame, index: DigestIndex, ranges: int = 1, batch: str | None = None) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; see ``mark_duplicates``."""
-    kept = mark_duplicates(docs, index, ranges, batch).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    marked = mark_duplicates(docs, index, ranges, batch)
+    kept = (marked.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+                  .agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_copies")).where("_kept"))
     hashed = docs.withColumn("_own", digest(F.col("text")))
-    found = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")), "left_semi")
-    # Rows that repeat the doc_id along with the text.
+    found = hashed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_digest")))
+    # Only rows that repeat the doc_id along with the text are moved again.
     one = Window.partitionBy("doc_id", "_own").orderBy("_own")
-    return found.withColumn("_n", F.row_number().over(one)).where("_n = 1").select(docs.columns)
+    repeated = found.where("_copies > 1").withColumn("_n", F.row_number().over(one)).where("_n = 1")
+    return found.where("_copies = 1").select(docs.columns).union(repeated.select(docs.columns))
