@@ -50,8 +50,10 @@ class DigestIndex:
         """Append the digests of ``rows`` that the index lacks, each with its smallest doc_id."""
         firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
         fresh = firsts.join(self.bucketed().hint("merge"), "digest", "left_anti")
+        # By bucket, so that a bucket is one file however many tasks there are.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
         (fresh.select("digest", "keep_id", F.lit(batch).alias("batch"))
-              .repartition(self.buckets, "digest").write.insertInto(self.table))
+              .repartition(bucket).write.insertInto(self.table))
         self.spark.catalog.refreshTable(self.table)
 
 

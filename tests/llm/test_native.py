@@ -47,6 +47,16 @@ def test_copies_are_found_across_ranges(spark, odd_docs, scratch):
     assert kept.count() == whole.where("kept").count()
 
 
+def test_a_batch_adds_one_file_to_each_bucket(spark, scratch):
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    index = exact_dedup.DigestIndex(spark, scratch, buckets=4)
+    exact_dedup.mark_duplicates(docs, index)
+    files = [len(index.rows().select(F.input_file_name().alias("file")).distinct().collect())]
+    exact_dedup.mark_duplicates(docs.withColumn("text", F.concat("text", F.lit("x"))), index)
+    files.append(len(index.rows().select(F.input_file_name().alias("file")).distinct().collect()))
+    assert files == [4, 8] and index.bucketed().count() == 1000
+
+
 def test_dropping_copies_keeps_columns(spark, odd_docs, scratch):
     index = exact_dedup.DigestIndex(spark, scratch, buckets=4)
     twice = odd_docs.union(odd_docs)
