@@ -85,6 +85,14 @@ def street_strip_marker_tokens(text: Column) -> Column:
     return _after_anchor(kept)
 
 
+def street_after(words: str):
+    """A rule that keeps what follows the first ``words``, or the whole text without them."""
+    def rule(text: Column) -> Column:
+        at = F.instr(text, words)
+        return F.when(at > 0, F.substring(text, at + len(words), F.length(text))).otherwise(text)
+    return rule
+
+
 STREET_RULES = {
     "position": street_by_position,
     "anchor": street_by_anchor,

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from blotter import profiles as P
 from blotter.operators import conform as C
 from blotter.operators import organize as O
-from blotter.functions.streets import fill_missing
+from blotter.functions.streets import fill_missing, street_after
+from blotter.operators import added_city as AC
 from blotter.operators import components as CC
 from blotter.operators import model as M
 from blotter.operators import near_repeats as NR
@@ -27,12 +28,14 @@ from blotter.operators import sketches as SK
 from blotter.operators import versions as V
 from blotter.operators.arrest_history import ArrestHistory
 from blotter.operators.versions import VersionTable
+from blotter.plans import comparisons as CP
 from blotter.plans import csv_folder as CF
 from blotter.plans import marts, reports
 from blotter.plans import refresh as RF
+from blotter.plans import replay as RP
 from blotter.plans import source_reports as SR
 from blotter.plans import storage as ST
-from blotter.session import configure, work_path
+from blotter.session import configure, scratch_path, work_path
 from blotter.sources import catalog as CAT
 from blotter.sources import downloads as DL
 from blotter.sources import exports as EX
@@ -411,6 +414,39 @@ def approx_victim_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return SR.approx_victim_age_quantiles(staged_incidents(spark, tables_dir))
 
 
+@job
+def incident_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly incidents per resident and square mile, for each city and reporting area."""
+    return CP.incident_rates(staged_incidents(spark, tables_dir), read_table(spark, tables_dir, "area_census"))
+
+
+@job
+def trend_by_current_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chicago reports per year under today's offense names; the names that
+    each code has had are stored beside."""
+    root = layer_root(spark, tables_dir, "offense_names")
+    CP.names_by_year(distinct_organized(spark, tables_dir, P.CHICAGO)).write.mode("overwrite").parquet(f"{root}/by_year")
+    by_year = spark.read.parquet(f"{root}/by_year")
+    CP.code_names(by_year).write.mode("overwrite").parquet(f"{root}/codes")
+    return CP.trend_by_current_type(by_year)
+
+
+@job
+def corner_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reports per street corner of Los Angeles and San Francisco."""
+    corners = ((P.LOS_ANGELES, CP.los_angeles_corner()), (P.SAN_FRANCISCO, CP.san_francisco_corner()))
+    return union_all(CP.corner_incidents(distinct_organized(spark, tables_dir, p), p.city, corner) for p, corner in corners)
+
+
+@job
+def hours_by_offense_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct reports per offense type and hour of day (Chicago, Los Angeles, San Francisco)."""
+    hours = ((P.CHICAGO, "primary_type", F.hour("timestamp")), (P.LOS_ANGELES, "crm_cd_desc", CP.hour_of_number("time_occ")),
+             (P.SAN_FRANCISCO, "category", CP.hour_of_text("time")))
+    return union_all(CP.hours_by_offense_type(distinct_organized(spark, tables_dir, p), p.city, offense, hour)
+                     for p, offense, hour in hours)
+
+
 # -- quality ------------------------------------------------------------------------
 
 @job
@@ -617,6 +653,27 @@ def keep_arrest_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.periods()
 
 
+@job
+def replay_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair Chicago and Los Angeles dates written with dashes and return
+    their rows to the conformed data, in new layers that leave the shared ones alone."""
+    root, sources = scratch_path(spark, "replay"), (P.CHICAGO, P.LOS_ANGELES)
+    RF.refresh_layers(spark, root, [(p, read_source(spark, tables_dir, p)) for p in sources])
+    return RP.replay_rejected(spark, root, sources)
+
+
+@job
+def conform_san_francisco(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """San Francisco's incidents in the shared schema, conformed, staged and
+    summarized beside the other cities in layers of their own."""
+    raw = read_source(spark, tables_dir, P.SAN_FRANCISCO)
+    columns = {"id": "pdid", "type": "category", "description": "descript", "status": "resolution", "area": "pddistrict"}
+    added = AC.mapped_source(P.SAN_FRANCISCO, raw, columns, "address", street_after(" Block of "), staged_years=(2003, 2018))
+    root = lasting_root(spark, tables_dir, "with-san-francisco")
+    RF.refresh_layers(spark, root, [(added, raw), *((p, read_source(spark, tables_dir, p)) for p in P.CONFORMED_SOURCES)])
+    return ST.conformed_columns(ST.read_conformed(spark, root, added.city))
+
+
 @job
 def read_period(spark: SparkSession, tables_dir: str, city: str = "Chicago", year: int = 2015,
                 month: int | None = 6, day: int | None = None) -> DataFrame:

@@ -54,7 +54,7 @@ def _signatures(conformed: DataFrame) -> set[tuple]:
     return {tuple(r) for r in conformed.groupBy(_month_key()).agg(F.count(F.lit(1)), hashes).collect()}
 
 
-def _conform_months(spark: SparkSession, root: str, profile: P.SourceProfile, months: set[int]) -> None:
+def conform_months(spark: SparkSession, root: str, profile: P.SourceProfile, months: set[int]) -> None:
     """Make the conformed ``months`` of a source those of its organized rows; equal months keep their files."""
     target = f"{root}/conformed"
     wanted = ST.conformed_for_write(ST.read_organized(spark, root, profile).where(_month_key().isin(sorted(months))), profile)
@@ -75,10 +75,10 @@ def _conform_months(spark: SparkSession, root: str, profile: P.SourceProfile, mo
     ST.clear_months(spark, root, [(profile.city, m // 100, m % 100) for m in held - {month for month, *_ in found}])
 
 
-def _refresh_monthly_mart(spark: SparkSession, root: str, years: set[tuple[str, int]]) -> None:
+def refresh_monthly_mart(spark: SparkSession, root: str, years: set[tuple[str, int]], profiles: Sequence[P.SourceProfile]) -> None:
     """Rebuild the monthly mart for whole ``(city, year)``, its partitions."""
     chosen = F.struct("city", "yr").isin([F.struct(F.lit(c).alias("city"), F.lit(y).alias("yr")) for c, y in sorted(years)])
-    monthly = marts.monthly_summary_mart(C.stage(ST.read_conformed(spark, root).where(chosen)))
+    monthly = marts.monthly_summary_mart(C.stage(ST.read_conformed(spark, root).where(chosen), profiles))
     path = f"{root}/monthly"
     ST.write_partitioned(monthly.withColumn("yr", F.year("trunc_to_mon")), path, ("city", "yr"))
     left = {tuple(r) for r in ST.read_conformed(spark, root).where(chosen).select("city", "yr").distinct().collect()}
@@ -125,10 +125,10 @@ def refresh_layers(spark: SparkSession, root: str, tables: Sequence[tuple[P.Sour
             continue
         months = {r[0] for r in ST.organized_parts(spark, root, p).where(F.col("export").isin(exports)).select(_month_key()).distinct().collect()}
         if months:
-            _conform_months(spark, root, p, months)
+            conform_months(spark, root, p, months)
             years |= {(p.city, m // 100) for m in months}
     if years:
-        _refresh_monthly_mart(spark, root, years)
+        refresh_monthly_mart(spark, root, years, [p for p, _ in tables])
     _note(spark, root, "begun", now | other)
     _note(spark, root, "complete", now | other)
     return True

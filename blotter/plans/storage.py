@@ -99,38 +99,49 @@ def write_organized(raw: DataFrame, profile: P.SourceProfile, root: str, exports
     write_partitioned(rows, f"{root}/organized", parts)
 
 
-def organized_parts(spark: SparkSession, root: str, profile: P.SourceProfile) -> DataFrame:
+def organized_parts(spark: SparkSession, root: str, profile: P.SourceProfile, rejected: bool = False) -> DataFrame:
     """Organized rows of one source with all partition columns, those of
-    earlier states of export files too."""
+    earlier states of export files too; with ``rejected``, also the rows
+    without a valid date."""
     base = f"{root}/organized"
-    return spark.read.option("basePath", base).parquet(f"{base}/source={profile.key}").where("yr is not null")
+    rows = spark.read.option("basePath", base).parquet(f"{base}/source={profile.key}")
+    return rows if rejected else rows.where("yr is not null")
 
 
-def _current(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+def current_rows(spark: SparkSession, root: str, rows: DataFrame, keep_export: bool = False) -> DataFrame:
     """Without the parts of export files that have changed or gone."""
     if "export" not in rows.columns:
         return rows
-    return rows.where(F.col("export").isin([e for _, e in noted_exports(spark, root, "current")])).drop("export")
+    current = rows.where(F.col("export").isin([e for _, e in noted_exports(spark, root, "current")]))
+    return current if keep_export else current.drop("export")
 
 
 def read_organized(spark: SparkSession, root: str, profile: P.SourceProfile) -> DataFrame:
     """Organized rows of one source, with ``source``, ``yr`` and ``mon``
     taken from the partition path (so period filters prune directories)."""
-    return _current(spark, root, organized_parts(spark, root, profile)).drop("rejected_date")
+    return current_rows(spark, root, organized_parts(spark, root, profile)).drop("rejected_date")
 
 
 def organized_counts(spark: SparkSession, root: str) -> DataFrame:
     """Organized rows per source, year and month, from file footers alone."""
-    rows = _current(spark, root, spark.read.parquet(f"{root}/organized").where("yr is not null"))
+    rows = current_rows(spark, root, spark.read.parquet(f"{root}/organized").where("yr is not null"))
     return rows.groupBy("source", "yr", "mon").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """``source, source_file, text`` of the rows whose date text is invalid."""
-    rows = _current(spark, root, spark.read.parquet(f"{root}/organized").where("yr is null"))
+    rows = current_rows(spark, root, spark.read.parquet(f"{root}/organized").where("yr is null"))
     return rows.select("source", "source_file", F.col("rejected_date").alias("text"))
 
 
+def clear_quarantine(spark: SparkSession, root: str, profile: P.SourceProfile, export: str | None = None) -> None:
+    """Overwrite a source's quarantine (or one export file's) with an empty result."""
+    none = "__HIVE_DEFAULT_PARTITION__"  # how Parquet folders name a NULL partition value
+    path = f"{root}/organized/source={profile.key}/yr={none}/mon={none}" + (f"/export={export}" if export else "")
+    stored = organized_parts(spark, root, profile, rejected=True).drop(*O.PARTITION_COLUMNS, "export")
+    spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(path)
+
+
 # -- conformed ------------------------------------------------------------------
 
 def conformed_for_write(organized_rows: DataFrame, profile: P.SourceProfile) -> DataFrame:
@@ -307,8 +318,13 @@ def materialize(df: DataFrame, path: str, table_name: str) -> DataFrame:
     The data is written to a new folder under ``path``, and only then is the
     table pointed to it, so a write that fails leaves the old rows readable.
     Earlier folders are left to operations."""
-    spark, folder = df.sparkSession, f"{path}/{uuid.uuid4().hex}"
+    folder = f"{path}/{uuid.uuid4().hex}"
     df.write.parquet(folder)
+    return point_table(df.sparkSession, table_name, folder)
+
+
+def point_table(spark: SparkSession, table_name: str, folder: str) -> DataFrame:
+    """Make a catalog table show the Parquet files of ``folder``."""
     if spark.catalog.tableExists(table_name) and spark.table(table_name).schema == spark.read.parquet(folder).schema:
         spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(table_name)

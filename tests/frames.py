@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 REPORT_TABLES = ("chicago_reports", "la_reports", "austin_reports", "sf_reports",
-                 "export_lines", "portal_manifest", "catalog_pages")
+                 "export_lines", "portal_manifest", "catalog_pages", "area_census")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

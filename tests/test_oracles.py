@@ -8,6 +8,7 @@ from blotter.operators import incidents_sql as ISQL
 from blotter.operators import quality
 from blotter.operators import versions
 from blotter.sources import manifest
+from blotter.plans import comparisons as CP
 from blotter.plans import marts, reports
 from blotter.plans import source_reports as SR
 from frames import assert_same_rows, duck
@@ -63,6 +64,10 @@ CASES = {
     "parse_event_times": (jobs.parse_event_times, ISQL.PARSE_EVENT_TIMES_SQL),
     "dedupe_reports": (jobs.dedupe_reports, ISQL.DEDUPE_REPORTS_SQL),
     "upsert_latest_report_versions": (jobs.upsert_latest_report_versions, versions.LATEST_VERSIONS_SQL),
+    "incident_rates": (jobs.incident_rates, CP.INCIDENT_RATES_SQL),
+    "trend_by_current_type": (jobs.trend_by_current_type, CP.TREND_BY_CURRENT_TYPE_SQL),
+    "corner_incidents": (jobs.corner_incidents, CP.CORNER_INCIDENTS_SQL),
+    "hours_by_offense_type": (jobs.hours_by_offense_type, CP.HOURS_BY_OFFENSE_TYPE_SQL),
     "manifest_io": (jobs.manifest_io, manifest.DOWNLOADS_SQL),
 }
 
