@@ -27,6 +27,10 @@ WINDOW = 48
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Python's white space holds every character that any pattern takes for one.
 SAFE_CUT = re.compile(r"(?<=\S)[ \n]")
+#: The characters that ``\s`` stands for in patterns.
+WHITE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: White space in a row that is split off without the pattern, whose look-ahead fails on a million characters.
+LONG_WHITE = 10_000
 
 
 class ByteBpe:
@@ -36,14 +40,30 @@ class ByteBpe:
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.ranks = ranks
         self.leaf = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.lengths = np.array([len(token) for token in self.tokens])
 
-    def encode_leaf(self, text: str) -> np.ndarray:
-        return np.array(self.leaf.encode_ordinary(text), np.int32)
+    @functools.cached_property
+    def white(self):
+        """Takes white space as one piece, however long."""
+        import tiktoken
+
+        return tiktoken.Encoding("white", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode_leaf(self, text: str, long_white: int = LONG_WHITE) -> np.ndarray:
+        if len(text) < long_white:
+            return np.array(self.leaf.encode_ordinary(text), np.int32)
+        ids, done = [], 0
+        for run in re.finditer(f"{WHITE}{{{long_white},}}", text):
+            # The last character belongs to the word that follows, if any.
+            stop = run.end() - (run.end() < len(text))
+            ids += self.leaf.encode_ordinary(text[done:run.start()]) + self.white.encode_ordinary(text[run.start():stop])
+            done = stop
+        return np.array(ids + self.leaf.encode_ordinary(text[done:]), np.int32)
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) <= LEAF:

@@ -33,7 +33,7 @@ def interleave(rows: DataFrame, source: str = "source", key: str = "doc_id", sha
 
     Shards differ by one row at most, in all and, but for rounding, in each
     source.  Rows without a source form one of their own.  Rows that repeat
-    are all dealt out.  The rows are read several times: hand in a stored
+    are all dealt out; existing columns ``shard`` and ``slot`` are replaced.  The rows are read several times: hand in a stored
     table, with narrow columns if the texts are to be joined later.
     """
     total = rows.count()
@@ -50,4 +50,4 @@ def interleave(rows: DataFrame, source: str = "source", key: str = "doc_id", sha
     exact = F.expr(f"((_at + 1) * {shards} - 1) div {max(total, 1)}")
     return (placed.withColumn("shard", exact.cast("int"))
                   .withColumn("slot", F.col("_at") - F.expr(f"(cast(shard as bigint) * {total}) div {shards}"))
-                  .select(*rows.columns, "shard", "slot"))
+                  .select(*(c for c in rows.columns if c not in ("shard", "slot")), "shard", "slot"))

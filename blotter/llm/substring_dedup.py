@@ -165,8 +165,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     with a smaller doc_id, in the texts as given.  ``kept_text`` joins the
     other words by single spaces.  A null text has no words and comes back empty.  A row without
     a doc_id loses nothing and takes nothing from others.  Rows may repeat,
-    but a doc_id must not stand for several texts.
+    but a doc_id must not stand for several texts.  Other columns stay.
     """
+    own = {c: f"own {c}" for c in ("repeats", "text_bytes", "_id") if c in docs.columns}
+    docs = docs.withColumnsRenamed(own)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     anchors = texts.mapInArrow(_anchors, "hash long, doc_id long, at int, shared boolean")
     company = Window.partitionBy("hash")
@@ -179,7 +181,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     elsewhere = (windows.where("not repeated").withColumn("low", F.min("doc_id").over(company)).where("low < doc_id"))
     repeats = (windows.where("repeated").select("doc_id", "at").union(elsewhere.select("doc_id", "at"))
                       .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("repeats")))
-    kept = docs.drop("n_words", "n_removed", "kept_text", "repeats", "text_bytes")
+    kept = docs.drop("n_words", "n_removed", "kept_text")
     packed = kept.mapInArrow(_packed, _columns(kept, "binary", "text_bytes long"))
     joined = packed.join(repeats, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    return joined.mapInArrow(_removed, _columns(kept, "string", "n_words long", "n_removed long", "kept_text string"))
+    found = joined.mapInArrow(_removed, _columns(kept, "string", "n_words long", "n_removed long", "kept_text string"))
+    return found.withColumnsRenamed({new: old for old, new in own.items()})

@@ -126,6 +126,8 @@ def test_shards_keep_the_mixture(spark, no_docs):
     again = sharding.interleave(docs.repartition(3), shards=8, rows_per_range=900).collect()
     assert Counter((r.doc_id, r.shard, r.slot) for r in again) == Counter((r.doc_id, r.shard, r.slot) for r in rows)
     assert sharding.interleave(no_docs).count() == 0
+    dealt_before = sharding.interleave(docs.limit(9).selectExpr("*", "'x' AS shard", "0 AS slot"), shards=3)
+    assert dealt_before.columns == [*docs.columns, "shard", "slot"] and {r.shard for r in dealt_before.collect()} == {0, 1, 2}
 
 
 def test_benchmark_passages(spark, odd_docs, no_docs):

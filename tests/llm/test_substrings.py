@@ -50,3 +50,11 @@ def test_rows_without_id_and_repeated_rows(spark):
                                  "doc_id long, text string, n_words int")
     found = substring_dedup.remove_repeats(docs).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (1, 0), (4, 0), (4, 0), (9, 20)]
+
+
+def test_own_columns_stay(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, text, 5, "a", 0), (2, text, 6, "b", 0)], "doc_id long, text string, repeats int, text_bytes string, _id int")
+    found = substring_dedup.remove_repeats(docs)
+    assert found.columns == [*docs.columns, "n_words", "n_removed", "kept_text"]
+    assert sorted((r.doc_id, r.repeats, r.text_bytes, r.n_removed) for r in found.collect()) == [(1, 5, "a", 0), (2, 6, "b", 20)]

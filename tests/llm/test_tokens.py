@@ -39,9 +39,19 @@ def test_tree_encoding_equals_the_library(text):
         return coder._join(part, middle, tree(part[:middle]), tree(part[middle:]))
 
     assert tree(text).tolist() == whole
+    assert coder.encode_leaf(text, long_white=2).tolist() == whole
     assert coder.decode(np.array(whole, np.int32)) == text.encode()
 
 
+def test_a_million_spaces(tokenizer_dir):
+    coder = byte_bpe._coder(open(f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken", "rb").read())
+    text = "a" + " " * 1_000_000 + "b" + "\n" * 1_000_000
+    ids = coder.encode(text)
+    assert coder.decode(ids) == text.encode()
+    short = "a" + " " * 1_000 + "b" + "\n" * 1_000
+    assert set(ids.tolist()) == set(coder.leaf.encode_ordinary(short))
+
+
 def test_encode_and_decode_documents(odd_docs, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_multi_50k.tiktoken"
     coder = byte_bpe._coder(open(path, "rb").read())
