@@ -4,12 +4,15 @@ The city is cut into square cells whose diagonal is the distance limit, and
 time into spans of the time limit.  Two offenses of one cell are always near
 enough, so within a cell only the latest earlier time matters and no pairs
 are formed.  What remains are the few offenses that nothing in their own
-cell precedes; only these are compared with the cells around.
+cell precedes; only these are compared with the offenses around.  For that,
+place and time are cut into blocks twice as long as the limits, so that each
+of them is sent to few blocks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +22,15 @@ from blotter.session import scratch_path
 PLACED = "primary_type string, yr int, t bigint, x double, y double, cx bigint, cy bigint, span bigint"
 
 
+def in_reached_blocks(rows: DataFrame, blocks: Sequence[tuple[str, float, float, float]]) -> DataFrame:
+    """``rows`` once for every block within reach.  ``blocks`` gives columns,
+    how far each reaches down and up, and the length of its blocks."""
+    for column, down, up, size in blocks:
+        first, last = F.floor((F.col(column) - down) / size), F.floor((F.col(column) + up) / size)
+        rows = rows.withColumn(f"{column}_block", F.explode(F.sequence(first, last)))
+    return rows
+
+
 def near_repeats(organized: DataFrame, feet: float = 1000, days: int = 14) -> DataFrame:
     """Per offense type and year: offenses, those with an earlier one of their
     type at most ``feet`` away and at most ``days`` times 24 hours before, and
@@ -46,15 +58,14 @@ def near_repeats(organized: DataFrame, feet: float = 1000, days: int = 14) -> Da
     latest = F.greatest("before", "last")
     judged = in_cell.select("o.*", F.coalesce(F.col("t") - latest <= length, F.lit(False)).alias("near"))
 
-    # Cells up to two away can be within the distance; the offense's own cell is settled.
-    around = F.array(*(F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in range(-2, 3) for j in range(-2, 3) if i or j))
-    alone = (judged.where("NOT near").select("primary_type", "yr", "t", "x", "y", "cx", "cy", F.explode(around).alias("to"),
-                                            "span").select("*", F.explode(F.array(F.col("span"), F.col("span") - 1)).alias("in_span")).alias("a"))
+    reach = feet * (1 + 1e-9)  # above any rounding of the distance below
+    blocks = [("x", reach, reach, 2 * feet), ("y", reach, reach, 2 * feet), ("t", length, 0, 2 * length)]
+    alone = in_reached_blocks(judged.where("NOT near").select("primary_type", "yr", "t", "x", "y"), blocks).alias("a")
+    others = in_reached_blocks(offenses.select("primary_type", "t", "x", "y"), [(c, 0, 0, size) for c, *_, size in blocks]).alias("b")
     gone = F.col("a.t") - F.col("b.t")
     apart = F.pow(F.col("a.x") - F.col("b.x"), 2) + F.pow(F.col("a.y") - F.col("b.y"), 2)
-    found = alone.join(offenses.alias("b"), [
-        F.col("a.primary_type").eqNullSafe(F.col("b.primary_type")), F.col("a.cx") + F.col("a.to.i") == F.col("b.cx"),
-        F.col("a.cy") + F.col("a.to.j") == F.col("b.cy"), F.col("a.in_span") == F.col("b.span"),
+    found = alone.join(others, [
+        F.col("a.primary_type").eqNullSafe(F.col("b.primary_type")), *(F.col(f"a.{c}_block") == F.col(f"b.{c}_block") for c, *_ in blocks),
         gone > 0, gone <= length, apart <= feet * feet], "left_semi").select("primary_type", "yr", "t", "x", "y").distinct()
 
     counts = (judged.select("primary_type", "yr", F.lit(1).alias("one"), F.col("near").cast("int").alias("near"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter import profiles as P
 from blotter.operators.arrest_history import ArrestHistory
-from blotter.operators.near_repeats import near_repeats
+from blotter.operators.near_repeats import in_reached_blocks, near_repeats
 from blotter.plans.source_reports import late_row_impact
 
 START = dt.datetime(2015, 12, 1)
@@ -65,6 +65,14 @@ def test_near_repeats_equal_all_pairs(spark):
     assert expected["far", 2016] == [2, 1]
 
 
+def test_offenses_are_sent_to_few_blocks(spark):
+    places = spark.range(4000).selectExpr("id * 7919 % 20011 + 0.5D AS x", "id * 104729 % 30011 - 9000.5D AS y", "id * 1299709 % 5003 AS t")
+    sent = in_reached_blocks(places, [("x", 10, 10, 20), ("y", 10, 10, 20), ("t", 7, 0, 14)])
+    each = [r.n for r in sent.groupBy("x", "y", "t").agg(F.count("*").alias("n")).collect()]
+    assert len(each) == 4000 and max(each) <= 8
+    assert sent.where("x_block * 20 > x + 10 OR (x_block + 1) * 20 <= x - 10 OR t_block * 14 > t OR (t_block + 1) * 14 <= t - 7").count() == 0
+
+
 def test_late_rows(spark):
     rows = [("c/x_2015_a", 1, START), ("c/x_2016", 1, START), ("c/x_2016", 2, START), ("2016/none", 3, START), ("c/12345_2016", 4, START),
             ("c/2016", 5, dt.datetime(2016, 1, 1)), ("c/2016", 6, dt.datetime(1999, 1, 1))]
