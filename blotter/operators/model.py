@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import scratch_path
+
 CATEGORICAL = ("primary_type", "description", "location_description", "beat", "ward_text",
                "hour_text", "weekday_text")
 FORBIDDEN = ("arrest", "updated_on")
@@ -64,7 +66,13 @@ def score(model: PipelineModel, feats: DataFrame, first_year: int, last_year: in
 def train_save_score(feats: DataFrame, model_path: str, last_train_year: int = 2019,
                      score_years: tuple[int, int] = (2020, 2022)) -> DataFrame:
     """Fit on years up to ``last_train_year``, save the fitted pipeline,
-    reload it and score ``score_years``."""
+    reload it and score ``score_years``.
+
+    Every stage of the pipeline reads the features anew, so they are stored
+    once; otherwise each would repeat the work behind them."""
+    spark, schema, stored = feats.sparkSession, feats.schema, scratch_path(feats.sparkSession, "features")
+    feats.write.parquet(stored)
+    feats = spark.read.schema(schema).parquet(stored)
     model = train(feats, last_train_year)
     model.write().overwrite().save(model_path)
     reloaded = PipelineModel.load(model_path)

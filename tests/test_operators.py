@@ -137,3 +137,20 @@ def test_arrest_model_quality(spark, sf001, scratch):
     assert scored.agg(F.min("p_arrest"), F.max("p_arrest")).first()[0] >= 0
     assert M.auc(scored) >= 0.70
     assert scored.count() == rows.where(F.year("timestamp").between(2020, 2022)).count()
+
+
+def test_arrest_model_works_out_its_features_once(spark, scratch):
+    from blotter.operators import model as M
+    # Reports made up for the test.
+    rows = spark.range(60).selectExpr(
+        "id", "'HX' || id AS case_number", "make_timestamp_ntz(2018 + CAST(id % 4 AS INT), 5, 1, CAST(id % 24 AS INT), 0, 0) AS timestamp",
+        "id % 3 = 0 AS arrest", "'THEFT' AS primary_type", "'OVER $' || id % 5 AS description", "'STREET' AS location_description",
+        "'0111' AS beat", "CAST(id % 2 AS INT) AS ward", "id % 2 = 0 AS domestic")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(_):
+        seen.add(1)
+        return True
+
+    scored = M.train_save_score(M.features(rows.where(F.udf(count, "boolean")("id"))), f"{scratch}/model")
+    assert scored.count() == 30 and seen.value == 60
